@@ -47,7 +47,7 @@ def is_rejected_request(line: Column | str) -> Column:
 
 def log_day(line: Column | str) -> Column:
     """The local calendar date written in the line's first bracketed time field."""
-    return F.try_to_date(F.regexp_extract(_col(line), LOG_TIME_FIELD, 1), F.lit("dd/MMM/yyyy"))
+    return F.try_to_date(F.regexp_extract(_col(line), LOG_TIME_FIELD, 1), "dd/MMM/yyyy")
 
 
 def log_local_time(line: Column | str) -> Column:

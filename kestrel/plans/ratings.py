@@ -22,8 +22,8 @@ def unique_messages(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(MESSAGE_ID)
 
 
-def decode_ratings(messages: DataFrame) -> DataFrame:
-    """(topic, partition, offset, event_time, sku_id, rating, is_object) from the JSON value.
+def decode_ratings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(topic, partition, offset, event_time, sku_id, rating, is_object, *keep) from the JSON value.
 
     skuId and rating are read as text and converted, so 7 and "7" both give 7;
     anything else (missing, null, not an integer, not a JSON object) gives null.
@@ -34,6 +34,7 @@ def decode_ratings(messages: DataFrame) -> DataFrame:
         strict_int(field_text(doc, "$.skuId")).alias("sku_id"),
         strict_int(field_text(doc, "$.rating")).alias("rating"),
         doc.isNotNull().alias("is_object"),
+        *keep,
     )
 
 

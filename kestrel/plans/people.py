@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.lookup import lookup_column
 from kestrel.operators.ranking import position_within_groups
 from kestrel.operators.relational import first_per_key
 from kestrel.sources.tables import read_table
@@ -16,17 +17,9 @@ PROVINCE_BUCKETS = {"江西": 1, "广东": 2, "北京": 3, "湖南": 4, "上海"
 GENDER_OUTPUTS = {"female": 1}
 
 
-def lookup_bucket(col, mapping: dict, default: int = 0):
-    """The mapped number of a value, or ``default`` for unlisted and null values."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), col), F.lit(default))
-
-
 def regional_totals(expenses: DataFrame, mapping: dict = PROVINCE_BUCKETS) -> DataFrame:
     """Sum of money per (province bucket, name); nulls skipped, all-null pairs absent."""
-    bucketed = expenses.withColumn("bucket", lookup_bucket(F.col("province"), mapping).cast("int"))
+    bucketed = expenses.withColumn("bucket", lookup_column(F.col("province"), mapping, 0).cast("int"))
     totals = bucketed.groupBy("bucket", "name").agg(F.sum("money").cast("bigint").alias("total"))
     return totals.filter(F.col("total").isNotNull())
 

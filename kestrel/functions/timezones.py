@@ -36,3 +36,35 @@ def instant_from_utc(wall: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.to_date(utc_wall_clock(instant))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def floor_instant(instant: Column | str, unit_micros: int) -> Column:
+    """The instant truncated to a whole multiple of ``unit_micros`` since the epoch (UTC days, seconds, ...)."""
+    micros = F.unix_micros(_col(instant))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
+
+
+def shift_days(instant: Column | str, days: int) -> Column:
+    """The instant moved by whole 24-hour days, so its UTC time of day is kept (no calendar or DST rules)."""
+    return F.timestamp_micros(F.unix_micros(_col(instant)) + F.lit(days * _MICROS_PER_DAY))
+
+
+# English month abbreviations of date labels, January first.
+MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+def wall_clock_labels(wall: Column) -> dict[str, Column]:
+    """Date labels of a timestamp_ntz wall clock, built from its parts so no time zone is consulted (null stays null)."""
+    y, mo, d = F.year(wall), F.month(wall), F.dayofmonth(wall)
+    h, mi, s = F.hour(wall), F.minute(wall), F.second(wall)
+    month_name = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mo)
+    labels = {
+        "label_iso": F.format_string("%04d-%02d-%02d %02d:%02d:%02d", y, mo, d, h, mi, s),
+        "label_compact": F.format_string("%04d%02d%02d%02d%02d%02d", y, mo, d, h, mi, s),
+        "label_en": F.format_string("%s %02d, %04d", month_name, d, y),
+        "label_zh": F.format_string("%04d年%02d月%02d日", y, mo, d),
+    }
+    return {name: F.when(wall.isNotNull(), label) for name, label in labels.items()}

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.timezones import instant_from_utc, utc_wall_clock
+from kestrel.functions.timezones import floor_instant, instant_from_utc, shift_days, utc_wall_clock, wall_clock_labels
 from kestrel.sources.tables import read_table
 
 
@@ -53,19 +53,16 @@ SELECT event_id,
 FROM search_stream
 """
 
-# Date label layouts of the reports: ISO, compact, English and Chinese.
-CALENDAR_LABELS = {
-    "label_iso": "yyyy-MM-dd HH:mm:ss",
-    "label_compact": "yyyyMMddHHmmss",
-    "label_en": "MMM dd, yyyy",
-    "label_zh": "yyyy'年'MM'月'dd'日'",
-}
+def calendar_columns(df: DataFrame, col: str) -> DataFrame:
+    """Reporting periods and labels of a timestamp column, in UTC; null times give '' labels.
 
-
-def calendar_columns(df: DataFrame, col: str, labels: dict[str, str] = CALENDAR_LABELS) -> DataFrame:
-    """Reporting periods and labels of a timestamp column, in UTC; null times give '' labels."""
+    Periods and labels come from the UTC wall clock's parts and from epoch
+    arithmetic, never from zone-dependent formatting, so the session time
+    zone (and its daylight-saving gaps) cannot shift them.
+    """
     wall = utc_wall_clock(col)
     day = F.to_date(wall)
+    labels = wall_clock_labels(wall)
     return df.select(
         "event_id",
         F.year(wall).alias("year"),
@@ -73,9 +70,9 @@ def calendar_columns(df: DataFrame, col: str, labels: dict[str, str] = CALENDAR_
         F.dayofmonth(wall).alias("day"),
         F.trunc(day, "month").alias("month_first"),
         F.last_day(day).alias("month_last"),
-        instant_from_utc(F.date_trunc("day", wall)).alias("day_start"),
-        instant_from_utc(F.date_trunc("second", wall)).alias("second_start"),
-        *[F.coalesce(F.date_format(wall, p), F.lit("")).alias(name) for name, p in labels.items()],
+        floor_instant(col, 86_400_000_000).alias("day_start"),
+        floor_instant(col, 1_000_000).alias("second_start"),
+        *[F.coalesce(label, F.lit("")).alias(name) for name, label in labels.items()],
     )
 
 
@@ -85,14 +82,15 @@ def add_calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ADD_CALENDAR_COLUMNS_SQL = """
-SELECT event_id, year(client_ts)::INTEGER AS year, month(client_ts)::INTEGER AS month, day(client_ts)::INTEGER AS day,
-       CAST(date_trunc('month', client_ts) AS DATE) AS month_first, last_day(client_ts) AS month_last,
-       date_trunc('day', client_ts) AS day_start, date_trunc('second', client_ts) AS second_start,
-       coalesce(strftime(client_ts, '%Y-%m-%d %H:%M:%S'), '') AS label_iso,
-       coalesce(strftime(client_ts, '%Y%m%d%H%M%S'), '') AS label_compact,
-       coalesce(strftime(client_ts, '%b %d, %Y'), '') AS label_en,
-       coalesce(strftime(client_ts, '%Y年%m月%d日'), '') AS label_zh
-FROM search_stream
+WITH s AS (SELECT event_id, timezone('UTC', client_ts) AS u FROM search_stream)
+SELECT event_id, year(u)::INTEGER AS year, month(u)::INTEGER AS month, day(u)::INTEGER AS day,
+       CAST(date_trunc('month', u) AS DATE) AS month_first, last_day(u) AS month_last,
+       timezone('UTC', date_trunc('day', u)) AS day_start, timezone('UTC', date_trunc('second', u)) AS second_start,
+       coalesce(strftime(u, '%Y-%m-%d %H:%M:%S'), '') AS label_iso,
+       coalesce(strftime(u, '%Y%m%d%H%M%S'), '') AS label_compact,
+       coalesce(strftime(u, '%b %d, %Y'), '') AS label_en,
+       coalesce(strftime(u, '%Y年%m月%d日'), '') AS label_zh
+FROM s
 """
 
 
@@ -125,16 +123,17 @@ def add_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ADD_ELAPSED_SQL = """
-WITH d AS (SELECT *, epoch_us(ingest_ts) - epoch_us(client_ts) AS us FROM search_stream)
+WITH d AS (SELECT *, epoch_us(ingest_ts) - epoch_us(client_ts) AS us,
+                  timezone('UTC', ingest_ts) AS ue, timezone('UTC', client_ts) AS us_ FROM search_stream)
 SELECT event_id,
-       CAST(CAST(ingest_ts AS DATE) - CAST(client_ts AS DATE) AS INTEGER) AS cal_days,
+       CAST(CAST(ue AS DATE) - CAST(us_ AS DATE) AS INTEGER) AS cal_days,
        CAST(trunc(us / 86400000000) AS BIGINT) AS whole_days,
        CAST(trunc(us / 60000000) AS BIGINT) AS minutes,
        CAST(trunc(us / 1000000) AS BIGINT) AS seconds,
        CAST(trunc(us / 1000) AS BIGINT) AS millis,
-       CAST((year(ingest_ts) * 12 + month(ingest_ts)) - (year(client_ts) * 12 + month(client_ts)) AS INTEGER) AS months,
+       CAST((year(ue) * 12 + month(ue)) - (year(us_) * 12 + month(us_)) AS INTEGER) AS months,
        ingest_ts > client_ts AS later,
-       CAST(ingest_ts AS DATE) >= CAST(client_ts AS DATE) AS same_or_later_day
+       CAST(ue AS DATE) >= CAST(us_ AS DATE) AS same_or_later_day
 FROM d
 """
 
@@ -149,13 +148,12 @@ def shifted_dates(df: DataFrame, col: str, as_of: dt.datetime | str | None = Non
     else:
         text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
         anchor = instant_from_utc(F.lit(text).cast("timestamp_ntz"))
-    t = F.col(col)
     return df.select(
         "event_id",
-        (t + F.expr("INTERVAL '7' DAY")).alias("plus_7_days"),
-        (t - F.expr("INTERVAL '1' DAY")).alias("minus_1_day"),
-        (t + F.expr("INTERVAL '14' DAY")).alias("plus_2_weeks"),
-        (anchor - F.expr("INTERVAL '30' DAY")).alias("lookback_start"),
+        shift_days(col, 7).alias("plus_7_days"),
+        shift_days(col, -1).alias("minus_1_day"),
+        shift_days(col, 14).alias("plus_2_weeks"),
+        shift_days(anchor, -30).alias("lookback_start"),
         F.to_date(utc_wall_clock(anchor)).alias("as_of_date"),
     )
 
@@ -166,9 +164,11 @@ def add_shifted_dates(spark: SparkSession, tables_dir: str, as_of: str = "2024-0
 
 
 ADD_SHIFTED_DATES_SQL = """
-SELECT event_id, ingest_ts + INTERVAL 7 DAY AS plus_7_days, ingest_ts - INTERVAL 1 DAY AS minus_1_day,
-       ingest_ts + INTERVAL 14 DAY AS plus_2_weeks,
-       TIMESTAMPTZ '2024-04-01 00:00:00+00' - INTERVAL 30 DAY AS lookback_start, DATE '2024-04-01' AS as_of_date
+SELECT event_id,
+       timezone('UTC', make_timestamp(epoch_us(ingest_ts) + 7 * 86400000000)) AS plus_7_days,
+       timezone('UTC', make_timestamp(epoch_us(ingest_ts) - 86400000000)) AS minus_1_day,
+       timezone('UTC', make_timestamp(epoch_us(ingest_ts) + 14 * 86400000000)) AS plus_2_weeks,
+       TIMESTAMPTZ '2024-03-02 00:00:00+00' AS lookback_start, DATE '2024-04-01' AS as_of_date
 FROM search_stream
 """
 

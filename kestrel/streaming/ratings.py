@@ -130,7 +130,7 @@ j AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT
 d AS (SELECT "timestamp" AS t,
              CASE WHEN regexp_full_match(doc->>'rating', '[+-]?[0-9]+') THEN TRY_CAST(doc->>'rating' AS INTEGER) END AS rating
       FROM j),
-b AS (SELECT make_timestamp((epoch_us(t) // 20000000) * 20000000 - k * 20000000) AS ws, rating
+b AS (SELECT timezone('UTC', make_timestamp((epoch_us(t) // 20000000) * 20000000 - k * 20000000)) AS ws, rating
       FROM d, range(0, 2) r(k) WHERE rating IS NOT NULL)
 SELECT ws AS window_start, ws + INTERVAL 40 SECOND AS window_end, count(*) AS n_ratings, sum(rating)::BIGINT AS rating_sum
 FROM b GROUP BY ws

@@ -140,7 +140,7 @@ STREAM_WORD_COUNT_SQL = """
 WITH l AS (SELECT ingest_ts, line, rtrim(line, ' ') AS r FROM search_stream),
 w AS (SELECT ingest_ts, unnest(CASE WHEN line = '' THEN [''] WHEN r = '' THEN []::VARCHAR[] ELSE string_split(r, ' ') END) AS word
       FROM l),
-b AS (SELECT make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000) AS ws, word FROM w)
+b AS (SELECT timezone('UTC', make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000)) AS ws, word FROM w)
 SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, word, count(*) AS n FROM b GROUP BY ws, word
 """
 
@@ -148,7 +148,7 @@ RUNNING_MESSAGE_COUNT_SQL = "SELECT line AS message, count(*) AS n FROM search_s
 
 SLIDING_TERM_COUNTS_SQL = f"""
 WITH t AS (SELECT ingest_ts, {_TERM_SQL} AS term FROM search_stream),
-b AS (SELECT make_timestamp((epoch_us(ingest_ts) // 10000000) * 10000000 - k * 10000000) AS ws, term
+b AS (SELECT timezone('UTC', make_timestamp((epoch_us(ingest_ts) // 10000000) * 10000000 - k * 10000000)) AS ws, term
       FROM t, range(0, 6) r(k) WHERE term <> '')
 SELECT ws AS window_start, ws + INTERVAL 60 SECOND AS window_end, term, count(*) AS n FROM b GROUP BY ws, term
 """
@@ -161,6 +161,6 @@ FROM c QUALIFY rank <= 3
 
 EVENT_TIME_TERM_COUNTS_SQL = f"""
 WITH t AS (SELECT client_ts, {_TERM_SQL} AS term FROM search_stream WHERE client_ts IS NOT NULL),
-b AS (SELECT make_timestamp((epoch_us(client_ts) // 3600000000) * 3600000000) AS ws, term FROM t WHERE term <> '')
+b AS (SELECT timezone('UTC', make_timestamp((epoch_us(client_ts) // 3600000000) * 3600000000)) AS ws, term FROM t WHERE term <> '')
 SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, term, count(*) AS n FROM b GROUP BY ws, term
 """

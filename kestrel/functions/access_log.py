@@ -14,6 +14,8 @@ from kestrel.functions.parsing import DECIMAL_TEXT
 
 # First bracketed time field: day/month-name/year:time, a space and a numeric offset.
 LOG_TIME_FIELD = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\]"
+# The same field captured whole, for parsing with its offset in one step.
+LOG_TIME_TEXT = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,27 +52,10 @@ def log_day(line: Column | str) -> Column:
     return F.try_to_date(F.regexp_extract(_col(line), LOG_TIME_FIELD, 1), "dd/MMM/yyyy")
 
 
-def log_local_time(line: Column | str) -> Column:
-    """The wall-clock time written in the line (timestamp_ntz, in the line's own offset)."""
-    l = _col(line)
-    day = log_day(l)
-    clock = F.regexp_extract(l, LOG_TIME_FIELD, 2)
-    return F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.substring(clock, 1, 2).cast("int"),
-        F.substring(clock, 4, 2).cast("int"),
-        F.substring(clock, 7, 2).cast("int"),
-    )
-
-
-def log_offset_minutes(line: Column | str) -> Column:
-    """The numeric UTC offset of the line's time field, in minutes (+0800 gives 480)."""
-    off = F.regexp_extract(_col(line), LOG_TIME_FIELD, 3)
-    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return F.when(
-        off != "",
-        sign * (F.substring(off, 2, 2).cast("int") * 60 + F.substring(off, 4, 2).cast("int")),
-    )
+def log_instant(line: Column | str) -> Column:
+    """The instant of the line's first bracketed time field, using its own numeric offset."""
+    text = F.regexp_extract(_col(line), LOG_TIME_TEXT, 1)
+    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
 def client_key(line: Column | str) -> Column:

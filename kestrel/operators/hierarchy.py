@@ -1,8 +1,10 @@
 """Parent/child tables (forests) flattened level by level.
 
-Each level is one join of the node table with the previous level, and each
-level is checkpointed to the shared folder, so the plan stays one join deep
-however deep the forest is and a lost executor recomputes at most one level.
+Each level is one join of the node table with the previous level.  Levels
+are cached while the walk goes on and checkpointed to the shared folder every
+few levels, and the finished walk is checkpointed once, so the plan stays
+short however deep the forest is and a lost executor recomputes only from
+the last checkpoint.
 The driver only loops over levels; no node data passes through it.
 """
 
@@ -23,6 +25,7 @@ def tree_paths(
     node_col: str = "node_id",
     parent_col: str = "parent_id",
     child_order: Sequence[str] = ("position", "node_id"),
+    checkpoint_every: int = 8,
 ) -> DataFrame:
     """Every node reachable from a root with (node, root, depth, path).
 
@@ -39,17 +42,23 @@ def tree_paths(
     known = n.select(F.col("node").alias("parent")).distinct()
     roots = n.join(known, "parent", "left_anti")
     level = roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth"), F.array("key").alias("path"))
+    level = level.persist()
     levels = []
-    while True:
-        level = level.checkpoint(eager=True)
-        if level.isEmpty():
-            break
+    while not level.isEmpty():
         levels.append(level)
         parents = level.select(F.col("node").alias("parent"), "root", "depth", "path")
-        level = n.join(parents, "parent").select(
+        deeper = n.join(parents, "parent").select(
             "node", "root", (F.col("depth") + 1).alias("depth"), F.concat("path", F.array("key")).alias("path")
         )
-    return reduce(DataFrame.unionByName, levels)
+        # Cached levels make each step cheap; a reliable checkpoint every few levels keeps the plan short.
+        level = deeper.checkpoint(eager=True) if len(levels) % checkpoint_every == 0 else deeper.persist()
+    if not levels:
+        level.unpersist()
+        return level
+    result = reduce(DataFrame.unionByName, levels).checkpoint(eager=True)
+    for cached in levels + [level]:
+        cached.unpersist()
+    return result
 
 
 def flatten_hierarchy(

@@ -18,11 +18,11 @@ from kestrel.functions.access_log import (
     client_key,
     is_rejected_request,
     log_day,
-    log_local_time,
-    log_offset_minutes,
+    log_instant,
     request_text,
     response_seconds,
 )
+from kestrel.functions.timezones import utc_wall_clock
 from kestrel.operators.ranking import top_k, top_k_per_group
 from kestrel.sources.tables import read_table
 
@@ -146,8 +146,7 @@ def localized_times(lines: DataFrame, zones: dict[str, str] | None = None) -> Da
     their own rules, daylight saving included.
     """
     zones = zones or {"shanghai_time": "Asia/Shanghai", "new_york_time": "America/New_York"}
-    local = log_local_time("line")
-    utc = F.timestamp_add("MINUTE", -log_offset_minutes("line"), local)
+    utc = utc_wall_clock(log_instant("line"))
     timed = lines.select("line_id", utc.alias("utc_time")).filter(F.col("utc_time").isNotNull())
     return timed.select(
         "line_id", "utc_time",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import base_name, split_trimmed, strict_double, strict_int, strict_long
-from kestrel.operators.hierarchy import flatten_hierarchy
+from kestrel.operators.hierarchy import flatten_hierarchy, tree_paths
 from kestrel.operators.relational import enrich, first_per_key
 from kestrel.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def top_order_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_roots(tree: DataFrame) -> DataFrame:
     """node_id -> root node_id for every node of the category forest."""
-    return flatten_hierarchy(tree).select(F.col("node_id").alias("category_id"), F.col("root").alias("root_id"))
+    return tree_paths(tree).select(F.col("node").alias("category_id"), F.col("root").alias("root_id"))
 
 
 def sales_by_root_category(joined: DataFrame, roots: DataFrame) -> DataFrame:

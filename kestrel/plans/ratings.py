@@ -43,12 +43,19 @@ def valid_ratings(decoded: DataFrame) -> DataFrame:
 
 
 def summary_per_sku(decoded: DataFrame) -> DataFrame:
-    """Per product: number of valid ratings, their mean and the latest rating time."""
-    return valid_ratings(decoded).groupBy("sku_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.avg("rating").alias("avg_rating"),
-        F.max("event_time").alias("last_rated"),
+    """Per product: number of valid ratings, their mean and the latest rating time.
+
+    Validity is applied inside the aggregates rather than as a filter: a
+    filter on decoded fields would be pushed below the decoding projection
+    with the JSON parse copied into it, parsing every value several times.
+    """
+    valid = F.col("sku_id").isNotNull() & F.col("rating").between(1, 5)
+    summary = decoded.groupBy("sku_id").agg(
+        F.count_if(valid).alias("n_ratings"),
+        F.avg(F.when(valid, F.col("rating"))).alias("avg_rating"),
+        F.max(F.when(valid, F.col("event_time"))).alias("last_rated"),
     )
+    return summary.filter(F.col("n_ratings") > 0)
 
 
 def rating_summary_per_sku(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,9 @@ def response_seconds(line: Column | str) -> Column:
     """The last space-separated field of the trimmed line as a decimal, else null."""
     last = F.substring_index(F.trim(_col(line)), " ", -1)
     return F.when(last.rlike(DECIMAL_TEXT), last.try_cast("double"))
+
+
+def status_code(line: Column | str) -> Column:
+    """The HTTP status: the three digits after the closing quote of the request, else null."""
+    code = F.regexp_extract(_col(line), r'"\s+([0-9]{3})\s', 1)
+    return F.when(code != "", code.cast("int"))

@@ -21,6 +21,7 @@ from kestrel.functions.access_log import (
     log_instant,
     request_text,
     response_seconds,
+    status_code,
 )
 from kestrel.functions.timezones import utc_wall_clock
 from kestrel.operators.ranking import top_k, top_k_per_group
@@ -184,3 +185,28 @@ WITH d AS (
   FROM access_lines)
 SELECT day, count(DISTINCT client) AS clients FROM d WHERE day IS NOT NULL GROUP BY day
 """
+
+
+def status_classes_per_day(lines: DataFrame) -> DataFrame:
+    """Requests per local day and status class ('2xx' ... '5xx') of the log; lines without either are left out."""
+    parsed = lines.select(log_day("line").alias("day"), status_code("line").alias("status"))
+    classes = parsed.filter(F.col("day").isNotNull() & F.col("status").isNotNull()).select(
+        "day", F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx")).alias("status_class")
+    )
+    return classes.groupBy("day", "status_class").agg(F.count(F.lit(1)).alias("n"))
+
+
+def request_status_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic report: requests per day and HTTP status class."""
+    return status_classes_per_day(_access_lines(spark, tables_dir))
+
+
+REQUEST_STATUS_PER_DAY_SQL = r"""
+WITH p AS (
+  SELECT TRY_CAST(try_strptime(regexp_extract(line,
+           '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\]', 1), '%d/%b/%Y') AS DATE) AS day,
+         regexp_extract(line, '"\s+([0-9]{3})\s', 1) AS code
+  FROM access_lines)
+SELECT day, CAST(CAST(code AS INTEGER) // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS n
+FROM p WHERE day IS NOT NULL AND code <> '' GROUP BY 1, 2
+"""

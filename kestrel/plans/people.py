@@ -42,6 +42,11 @@ def totals_by_kind(expenses: DataFrame) -> DataFrame:
     return expenses.groupBy("kind").agg(F.sum("money").cast("bigint").alias("total"))
 
 
+def expense_totals_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense totals per kind: the table the JDBC export writes."""
+    return totals_by_kind(read_table(spark, tables_dir, "staff_expenses"))
+
+
 EXPENSE_TOTALS_BY_KIND_SQL = "SELECT kind, sum(money)::BIGINT AS total FROM staff_expenses GROUP BY kind"
 
 LEADERBOARD_METRICS = ("fans", "follows", "posts")

@@ -252,3 +252,40 @@ SELECT t.root AS root_id, count(*) AS lines, sum(amount)::BIGINT AS quantity,
 FROM j LEFT JOIN t ON j.category_id = t.node_id
 GROUP BY t.root
 """
+
+
+def revenue_by_order_date(records: DataFrame) -> DataFrame:
+    """Per cleaned order date: order lines, lines with a product, quantity and exact revenue.
+
+    Lines whose date does not parse are left out; lines without a product
+    count as lines and quantity but add no revenue.
+    """
+    joined = join_orders_to_products(records).withColumn("day", parse_mixed_date(F.col("order_date")))
+    price = F.col("price").cast("decimal(18,2)")
+    dated = joined.filter(F.col("day").isNotNull())
+    return dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("price").alias("matched_lines"),
+        F.sum("amount").cast("bigint").alias("quantity"),
+        F.coalesce(F.sum(F.col("amount").cast("decimal(10,0)") * price), F.lit(0)).cast("decimal(38,2)").alias(
+            "revenue"
+        ),
+    )
+
+
+def order_revenue_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily order report: lines, matched lines, quantity and revenue per cleaned order date."""
+    return revenue_by_order_date(shop_records(_shop_lines(spark, tables_dir)))
+
+
+ORDER_REVENUE_PER_DAY_SQL = "WITH " + _SHOP_PARSE_SQL + r"""
+, d AS (
+  SELECT *, CAST(COALESCE(
+     CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date, '%Y-%m-%d') END,
+     CASE WHEN regexp_full_match(order_date, '[0-9]{8}') THEN try_strptime(order_date, '%Y%m%d') END,
+     CASE WHEN regexp_full_match(order_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(order_date, '%Y/%-m/%-d') END
+  ) AS DATE) AS day FROM j)
+SELECT day, count(*) AS lines, count(price) AS matched_lines, sum(amount)::BIGINT AS quantity,
+       CAST(coalesce(sum(amount * CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS revenue
+FROM d WHERE day >= DATE '1900-01-01' GROUP BY day
+"""

@@ -180,3 +180,12 @@ def test_response_jobs_match_python(spark, data_root, folder):
     assert_same_rows(spark_rows(responses.extract_response_fields(spark, tables)), rows_of(fields))
     assert_same_rows(spark_rows(responses.flatten_response_items(spark, tables)), rows_of(items))
     assert_same_rows(spark_rows(responses.unwrap_responses(spark, tables)), rows_of(unwrapped))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_status_per_day(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(al.request_status_per_day(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), al.REQUEST_STATUS_PER_DAY_SQL),
+    )

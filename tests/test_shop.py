@@ -30,3 +30,12 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 def test_join_keeps_every_order_line_once(spark, sf_small):
     records = shop.shop_records(shop._shop_lines(spark, sf_small))
     assert shop.join_orders_to_products(records).count() == shop.order_lines(records).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_revenue_per_day(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(shop.order_revenue_per_day(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), shop.ORDER_REVENUE_PER_DAY_SQL),
+    )

@@ -53,8 +53,7 @@ def accuracy(predictions: DataFrame) -> Column:
 def keyword_class_stats(labelled_rows: DataFrame) -> DataFrame:
     """Per keyword: messages of each class containing it, class totals and the spam share.
 
-    A keyword counts once per message.  Class totals are a one-row
-    aggregate, broadcast by construction.
+    A keyword counts once per message.  Class totals are scalar subqueries.
     """
     words = F.array_distinct(F.filter(F.split(F.lower("content"), r"\s+", -1), lambda w: w != ""))
     per_message = labelled_rows.select("label", F.explode(words).alias("keyword"))
@@ -62,11 +61,10 @@ def keyword_class_stats(labelled_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1.0).alias("spam_n"),
         F.count_if(F.col("label") == 0.0).alias("ham_n"),
     )
-    totals = labelled_rows.agg(
-        F.count_if(F.col("label") == 1.0).alias("spam_total"),
-        F.count_if(F.col("label") == 0.0).alias("ham_total"),
-    ).withColumn("__k", F.lit(1))
-    joined = counts.withColumn("__k", F.lit(1)).join(F.broadcast(totals), "__k")
+    # Class totals are scalar subqueries: computed once and read by every task, with no join.
+    spam_total = labelled_rows.agg(F.count_if(F.col("label") == 1.0)).scalar()
+    ham_total = labelled_rows.agg(F.count_if(F.col("label") == 0.0)).scalar()
+    joined = counts.select("*", spam_total.alias("spam_total"), ham_total.alias("ham_total"))
     return joined.select(
         "keyword", "spam_n", "ham_n", "spam_total", "ham_total",
         (F.col("spam_n") / (F.col("spam_n") + F.col("ham_n"))).alias("p_spam"),

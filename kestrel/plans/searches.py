@@ -206,11 +206,9 @@ def frequent_terms(terms: DataFrame, support: float = 0.0075, capacity: int = 20
     estimate is within 0.05% of N.
     """
     summaries = terms.select("term").mapInPandas(_misra_gries(capacity), "term string, n bigint, rows bigint")
-    total = summaries.agg(F.sum("rows").alias("__total")).withColumn("__k", F.lit(1))
+    total = summaries.agg(F.sum("rows")).scalar()
     merged = summaries.filter(F.col("term").isNotNull()).groupBy("term").agg(F.sum("n").alias("n_est"))
-    # One-row total, broadcast by construction.
-    joined = merged.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
-    return joined.filter(F.col("n_est") >= F.col("__total") * F.lit(support)).select("term", "n_est")
+    return merged.filter(F.col("n_est") >= total * F.lit(support)).select("term", "n_est")
 
 
 def approx_top_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

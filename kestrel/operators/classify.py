@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import work_path
+
 
 def class_label(label: Column | str, negative: str = "ham") -> Column:
     """0.0 for exactly ``negative``, 1.0 for any other non-null label, null for null."""
@@ -34,11 +36,15 @@ def spam_pipeline(num_features: int = 1000, max_iter: int = 20, reg_param: float
 
 
 def train(labelled_rows: DataFrame, model_path: str | None = None, **params) -> PipelineModel:
-    """Fit the pipeline on all given rows; save it (replacing any model there) when a path is given."""
-    model = spam_pipeline(**params).fit(labelled_rows)
-    if model_path is not None:
-        model.write().overwrite().save(model_path)
-    return model
+    """Fit the pipeline on all given rows, save it (replacing any model at the path) and return the saved model.
+
+    The returned model is the one read back from storage: it scores exactly
+    as a later load will, and it carries no training summary, which would
+    otherwise tie the model's closures to the fitting session.
+    """
+    path = model_path or work_path(labelled_rows.sparkSession, "spam-model")
+    spam_pipeline(**params).fit(labelled_rows).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, messages: DataFrame) -> DataFrame:

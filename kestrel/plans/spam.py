@@ -22,9 +22,7 @@ def train_and_save(spark: SparkSession, tables_dir: str, model_path: str) -> Pip
 
 def spam_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, save, and report each labelled message's class and the saved model's prediction."""
-    model_path = model_path or work_path(spark, "spam-model")
-    train_and_save(spark, tables_dir, model_path)
-    saved = PipelineModel.load(model_path)
+    saved = train_and_save(spark, tables_dir, model_path or work_path(spark, "spam-model"))
     return score(saved, labelled(_messages(spark, tables_dir))).select("msg_id", "label", "prediction")
 
 

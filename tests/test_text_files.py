@@ -14,7 +14,7 @@ CASES = [
     (tf.word_count_with_counters, tf.WORD_COUNT_SINGLE_SPACE_SQL),
     (tf.distinct_lines, tf.DISTINCT_LINES_SQL),
     (tf.yearly_max_temperature, tf.YEARLY_MAX_TEMPERATURE_SQL),
-    (tf.salary_ranking, None),
+    (tf.salary_ranking, tf.SALARY_RANKING_SQL),
     (tf.group_sort_job, tf.GROUP_SORT_SQL),
     (tf.subject_average_scores, tf.SUBJECT_AVERAGE_SQL),
     (tf.sort_scores, tf.SORT_SCORES_SQL),
@@ -30,8 +30,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
-    if sql is None:
-        pytest.skip("ties are free within equal keys; checked by a property test")
     con = duckdb_connection(tables)
     assert_same_rows(spark_rows(job(spark, tables)), duckdb_rows(con, sql))
 

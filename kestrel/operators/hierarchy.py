@@ -13,26 +13,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import position_within_groups
 from kestrel.session import shared_dir
 
 
-def tree_paths(
-    nodes: DataFrame,
-    node_col: str = "node_id",
-    parent_col: str = "parent_id",
-    child_order: Sequence[str] = ("position", "node_id"),
-    checkpoint_every: int = 8,
-) -> DataFrame:
-    """Every node reachable from a root with (node, root, depth, path).
+# Largest forest (in nodes) numbered with one window per tree: even if a single tree held every
+# node, one task would sort at most this many small rows.  Larger forests use distributed sorts.
+WINDOW_NUMBERING_LIMIT = 2_000_000
 
-    Roots are nodes whose parent is null or names no node.  ``path`` is the
-    array of sibling-order keys from the root down to the node, so sorting by
-    path is pre-order and sorting by (depth, path) is level order.
-    """
+
+def _walk(
+    nodes: DataFrame,
+    node_col: str,
+    parent_col: str,
+    child_order: Sequence[str],
+    checkpoint_every: int,
+) -> tuple[DataFrame, int]:
     shared_dir(nodes.sparkSession)  # checkpoints need the shared folder set
     n = nodes.select(
         F.col(node_col).alias("node"),
@@ -44,7 +43,9 @@ def tree_paths(
     level = roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth"), F.array("key").alias("path"))
     level = level.persist()
     levels = []
-    while not level.isEmpty():
+    total = 0
+    while (size := level.count()) > 0:
+        total += size
         levels.append(level)
         parents = level.select(F.col("node").alias("parent"), "root", "depth", "path")
         deeper = n.join(parents, "parent").select(
@@ -54,11 +55,27 @@ def tree_paths(
         level = deeper.checkpoint(eager=True) if len(levels) % checkpoint_every == 0 else deeper.persist()
     if not levels:
         level.unpersist()
-        return level
+        return level, 0
     result = reduce(DataFrame.unionByName, levels).checkpoint(eager=True)
     for cached in levels + [level]:
         cached.unpersist()
-    return result
+    return result, total
+
+
+def tree_paths(
+    nodes: DataFrame,
+    node_col: str = "node_id",
+    parent_col: str = "parent_id",
+    child_order: Sequence[str] = ("position", "node_id"),
+    checkpoint_every: int = 8,
+) -> DataFrame:
+    """Every node reachable from a root with (node, root, depth, path).
+
+    Roots are nodes whose parent is null or names no node.  ``path`` is the
+    array of sibling-order keys from the root down to the node, so sorting by
+    path is pre-order and sorting by (depth, path) is level order.
+    """
+    return _walk(nodes, node_col, parent_col, child_order, checkpoint_every)[0]
 
 
 def flatten_hierarchy(
@@ -71,12 +88,22 @@ def flatten_hierarchy(
 
     Positions are 1-based within each tree: level order (by depth, then the
     parents' order, then child order) and pre-order (node before its
-    children, first child first).  Both are numbered with distributed sorts,
-    so one tree holding most nodes is still spread over many tasks.
+    children, first child first).  Forests up to ``WINDOW_NUMBERING_LIMIT``
+    nodes (counted during the walk) are numbered with one window per tree;
+    larger ones with distributed sorts, so one tree holding most nodes is
+    still spread over many tasks.
     """
-    paths = tree_paths(nodes, node_col, parent_col, child_order)
-    bfs = position_within_groups(paths, ["root"], [F.asc("depth"), F.asc("path")], "bfs_pos")
-    both = position_within_groups(bfs, ["root"], [F.asc("path")], "dfs_pos")
+    paths, total = _walk(nodes, node_col, parent_col, child_order, 8)
+    bfs_order, dfs_order = [F.asc("depth"), F.asc("path")], [F.asc("path")]
+    if total <= WINDOW_NUMBERING_LIMIT:
+        per_tree = Window.partitionBy("root")
+        both = paths.withColumn("bfs_pos", F.row_number().over(per_tree.orderBy(*bfs_order))).withColumn(
+            "dfs_pos", F.row_number().over(per_tree.orderBy(*dfs_order))
+        )
+    else:
+        bfs = position_within_groups(paths, ["root"], bfs_order, "bfs_pos")
+        both = position_within_groups(bfs, ["root"], dfs_order, "dfs_pos")
     return both.select(
-        F.col("node").alias(node_col), "root", F.col("depth").cast("int").alias("depth"), "bfs_pos", "dfs_pos"
+        F.col("node").alias(node_col), "root", F.col("depth").cast("int").alias("depth"),
+        F.col("bfs_pos").cast("bigint").alias("bfs_pos"), F.col("dfs_pos").cast("bigint").alias("dfs_pos"),
     )

@@ -39,3 +39,22 @@ def test_order_revenue_per_day(spark, data_root, folder):
         spark_rows(shop.order_revenue_per_day(spark, tables)),
         duckdb_rows(duckdb_connection(tables), shop.ORDER_REVENUE_PER_DAY_SQL),
     )
+
+
+def test_forest_numbering_paths_agree(spark, sf_small, monkeypatch):
+    from kestrel.operators import hierarchy
+
+    tree = spark.read.parquet(os.path.join(sf_small, "category_tree.parquet"))
+    small = spark_rows(hierarchy.flatten_hierarchy(tree))
+    monkeypatch.setattr(hierarchy, "WINDOW_NUMBERING_LIMIT", 0)
+    assert spark_rows(hierarchy.flatten_hierarchy(tree)) == small
+
+
+def test_deep_chain_walks_every_level(spark):
+    from kestrel.operators import hierarchy
+
+    # A made-up chain 40 levels deep plus a second root; exercises the periodic checkpoints.
+    rows = [(1, None, 0)] + [(i, i - 1, 0) for i in range(2, 41)] + [(100, None, 1), (101, 100, 0), (102, 100, 0)]
+    nodes = spark.createDataFrame(rows, "node_id bigint, parent_id bigint, position int")
+    got = {r.node_id: (r.root, r.depth, r.bfs_pos, r.dfs_pos) for r in hierarchy.flatten_hierarchy(nodes).collect()}
+    assert got[40] == (1, 39, 40, 40) and got[102] == (100, 1, 3, 3) and len(got) == 43

@@ -65,12 +65,15 @@ def row_view(cells: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
     """One row per row key (every key of the table, any family) with the newest value of each column.
 
     Columns are matched by (family, qualifier), never by position; a missing
-    cell is null.  This is a pivot written as conditional aggregates over
-    the newest cells.
+    cell is null.  The pivot is one aggregation by row key: for each column,
+    ``max_by(value, version)`` over that column's cells only, so the cells
+    are shuffled once and a row's old versions are dropped map-side.
     """
-    latest = latest_cells(cells)
-    aggs = [F.max(F.when(_is(c.family, c.qualifier), F.col("value"))).alias(c.name) for c in columns]
-    return latest.groupBy("row_key").agg(*aggs)
+    aggs = [
+        F.max_by(F.col("value"), F.when(_is(c.family, c.qualifier), F.col("version"))).alias(c.name)
+        for c in columns
+    ]
+    return cells.groupBy("row_key").agg(*aggs)
 
 
 def scan_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:

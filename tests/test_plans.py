@@ -81,3 +81,9 @@ def test_no_single_partition_exchange_in_rankings(spark, sf_tiny):
         big = [l for l in plan.splitlines() if "SinglePartition" in l and "Exchange" in l]
         assert len(big) <= 4, job.__name__
         assert "rangepartitioning" in plan
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, sf_tiny):
+    for job in (access_logs.daily_top_requests, social.friend_recommendations):
+        plan = _plan(job(spark, sf_tiny))
+        assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__

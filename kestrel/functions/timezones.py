@@ -68,3 +68,40 @@ def wall_clock_labels(wall: Column) -> dict[str, Column]:
         "label_zh": F.format_string("%04d年%02d月%02d日", y, mo, d),
     }
     return {name: F.when(wall.isNotNull(), label) for name, label in labels.items()}
+
+
+# Time layouts accepted when cleaning mixed-format time text, tried in order.  The groups are
+# year, month, day, hour, minute, second and an optional fraction of a second; 'Z' marks UTC.
+TIMESTAMP_LAYOUTS = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?Z$",
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$",
+    r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})()$",
+    r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})()$",
+)
+
+
+def _from_layout(text: Column, layout: str) -> Column:
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, layout, i)
+
+    fraction = F.when(part(7) != "", F.concat(F.lit("0"), part(7)).cast("decimal(8,6)")).otherwise(F.lit(0))
+    seconds = part(6).cast("decimal(8,6)") + fraction
+    wall = F.try_make_timestamp_ntz(
+        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+        part(4).cast("int"), part(5).cast("int"), seconds,
+    )
+    return F.when(text.rlike(layout), wall)
+
+
+def parse_mixed_timestamp(
+    text: Column | str, layouts=TIMESTAMP_LAYOUTS, earliest: str = "1900-01-01 00:00:00"
+) -> Column:
+    """Wall clock (timestamp_ntz) of the first layout that matches the whole text and names a time that
+    exists (no 30 February, no second 60); null before ``earliest`` or when nothing matches.
+
+    Parts go straight into ``try_make_timestamp_ntz``, so no session time
+    zone, and none of its daylight-saving gaps, is involved.
+    """
+    t = _col(text)
+    parsed = F.coalesce(*[_from_layout(t, layout) for layout in layouts])
+    return F.when(parsed >= F.lit(earliest).cast("timestamp_ntz"), parsed)

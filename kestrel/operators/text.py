@@ -82,3 +82,20 @@ def watchlist_counts(counts: DataFrame, terms: Iterable[str], name: str = "term"
     listed = spark.createDataFrame([(t,) for t in wanted], f"{name} string")
     found = counts.filter(F.col(name).isin(wanted))
     return listed.join(found, name, "left").select(name, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def contains_any(text: Column | str, needles: Iterable[str]) -> Column:
+    """True for non-empty text containing any of the needles (case-sensitive substring)."""
+    t = _col(text)
+    test = F.lit(False)
+    for needle in needles:
+        test = test | t.contains(needle)
+    return (F.length(t) > 0) & test
+
+
+def top_values(df: DataFrame, value: Column, k: int = 10) -> DataFrame:
+    """The k most frequent values with their counts, ties broken by value: (position, value, n)."""
+    from kestrel.operators.ranking import top_k
+
+    counts = df.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return top_k(counts, [F.desc("n"), F.asc("value")], k).select("position", "value", "n")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.graph import adjacency_edges, common_neighbours, invert_adjacency
 from kestrel.operators.text import watchlist_counts
+from kestrel.operators.validation import enforce
 from kestrel.plans import people, shop
 from kestrel.plans import text_files as tf
 from kestrel.sources.files import load_lines, read_delimited
@@ -62,14 +63,13 @@ def _observed(obs: Observation) -> dict:
     return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
 
 
-def order_product_join_job(spark, input_path, out, **_):
-    records = shop.shop_records(_lines(spark, input_path, None)).persist()
-    try:
-        export_json(shop.join_orders_to_products(records), out)
-        _rejects(shop.rejected_lines(records), out)
-        return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
-    finally:
-        records.unpersist()
+def order_product_join_job(spark, input_path, out, policy="quarantine", **_):
+    checked = enforce(shop.shop_records(_lines(spark, input_path, None)), policy)
+    export_json(shop.join_orders_to_products(checked.good), out)
+    if checked.rejects is None:
+        return {}
+    _rejects(checked.rejects.select("file_name", "line_no", "kind", "reason", "line"), out)
+    return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
 
 
 def word_count_job(spark, input_path, out, **_):

@@ -143,9 +143,11 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def compact_dataset(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Copy a Parquet dataset of many small files into about size/target_bytes files; rows unchanged.
 
-    The file count comes from the stored size; rows are spread evenly over
-    that many tasks, so each output file is close to the target.
+    The file count comes from the stored size.  ``coalesce`` merges the
+    small input splits into that many tasks without a shuffle, so each task
+    reads about ``target_bytes`` of small files and writes one file; nothing
+    is moved between executors.
     """
     files = max(1, math.ceil(folder_bytes(spark, src) / target_bytes))
-    spark.read.parquet(src).repartition(files).write.mode("errorifexists").parquet(dst)
+    spark.read.parquet(src).coalesce(files).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.hashing import partition_for
 from kestrel.functions.json_fields import field_text, parse_object
 from kestrel.functions.parsing import strict_int
+from kestrel.functions.timezones import utc_date
 from kestrel.sources.tables import read_table
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -96,3 +97,25 @@ def messages_to_publish(messages: DataFrame, partitions: int = 6) -> DataFrame:
 def publish_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed rating messages with the six-way partition each goes to."""
     return messages_to_publish(unique_messages(_ratings(spark, tables_dir)))
+
+
+def daily_trend_per_sku(decoded: DataFrame) -> DataFrame:
+    """Per product and UTC day of the record time: valid ratings and their mean (single JSON parse)."""
+    valid = F.col("sku_id").isNotNull() & F.col("rating").between(1, 5)
+    days = decoded.select("sku_id", "rating", utc_date("event_time").alias("day"), valid.alias("valid"))
+    trend = days.groupBy("sku_id", "day").agg(
+        F.count_if("valid").alias("n_ratings"),
+        F.avg(F.when(F.col("valid"), F.col("rating"))).alias("avg_rating"),
+    )
+    return trend.filter(F.col("n_ratings") > 0)
+
+
+def sku_rating_trend_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily number and mean of valid ratings per product, to see products rise and fall."""
+    return daily_trend_per_sku(decode_ratings(unique_messages(_ratings(spark, tables_dir))))
+
+
+SKU_RATING_TREND_PER_DAY_SQL = "WITH " + _DECODE_SQL + """
+SELECT sku_id, CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM d WHERE sku_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY 1, 2
+"""

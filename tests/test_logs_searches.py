@@ -189,3 +189,12 @@ def test_request_status_per_day(spark, data_root, folder):
         spark_rows(al.request_status_per_day(spark, tables)),
         duckdb_rows(duckdb_connection(tables), al.REQUEST_STATUS_PER_DAY_SQL),
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sku_rating_trend_per_day(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(ratings.sku_rating_trend_per_day(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), ratings.SKU_RATING_TREND_PER_DAY_SQL),
+    )

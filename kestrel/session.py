@@ -12,7 +12,17 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a Spark Connect session has no context; the setting is all there is
+        return None
+
+
+def _master(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.master or ""
+    except Exception:
+        return spark.conf.get("spark.master", "") or ""
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,13 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     base = _configured_checkpoint_dir(spark)
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not _master(spark).startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     base = tempfile.mkdtemp(prefix="kestrel-")
-    spark.sparkContext.setCheckpointDir(base)
+    try:
+        spark.sparkContext.setCheckpointDir(base)
+    except Exception:  # a session without a context keeps the folder in its settings instead
+        spark.conf.set("spark.checkpoint.dir", base)
     return base
 
 

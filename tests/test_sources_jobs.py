@@ -135,3 +135,14 @@ def test_jobs_run_on_stored_tables(spark, sf_small, scratch_dir, job):
     result = run_job(spark, job, os.path.join(sf_small, f"{table}.parquet"), scratch_dir)
     assert result.succeeded, result.error
     assert os.path.exists(os.path.join(result.output, "_SUCCESS"))
+
+
+def test_expense_job_on_gbk_text(spark, scratch_dir):
+    # Made-up expense rows in GBK with four-space separators, as the original export wrote them.
+    path = os.path.join(scratch_dir, "expenses", "part.txt")
+    _write(path, "张三    北京    餐饮    120\n张三    北京    差旅    30\n李四    四川    餐饮    -5\n", encoding="gbk")
+    result = run_job(spark, "province_expense_totals", os.path.join(scratch_dir, "expenses"),
+                     os.path.join(scratch_dir, "out"), encoding="GBK")
+    assert result.succeeded, result.error
+    rows = {(r.bucket, r.name, r.total) for r in spark.read.json(result.output).collect()}
+    assert rows == {(3, "张三", 150), (0, "李四", -5)}

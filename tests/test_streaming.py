@@ -92,3 +92,27 @@ def test_ingest_ledger_and_quarantine(spark, sf_small, scratch_dir):
             return False
 
     assert not any(is_object(v) for v in quarantined)
+
+
+def test_closed_windows_written_once(spark, scratch_dir):
+    # Made-up searches in three files; append mode emits each 60-second window once, when the watermark passes it.
+    source = os.path.join(scratch_dir, "src")
+    sink = os.path.join(scratch_dir, "top")
+    batches = [
+        [("2024-03-01 00:00:01", "a x"), ("2024-03-01 00:00:02", "b"), ("2024-03-01 00:00:03", "a")],
+        [("2024-03-01 00:05:00", "c")],
+        [("2024-03-01 00:20:00", "d")],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([(i * 10 + j, t, line) for j, (t, line) in enumerate(rows)], "event_id bigint, ts string, line string")
+        df.select("event_id", F.to_timestamp("ts").alias("ingest_ts"), F.lit(None).cast("timestamp").alias("client_ts"),
+                  "line").coalesce(1).write.parquet(os.path.join(source, f"b{i}"))
+    schema = spark.read.parquet(os.path.join(source, "b0")).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    counts = searches.sliding_term_counts_stream(stream, watermark="1 minute")
+    run_until_caught_up(counts, searches.closed_window_writer(sink), os.path.join(scratch_dir, "ckpt"), "append")
+    written = read_batches(spark, sink).collect()
+    keys = [(r.window_start, r.rank) for r in written]
+    assert len(keys) == len(set(keys))
+    first = sorted((r.rank, r.term, r.n) for r in written if r.window_start.minute == 0 and r.window_start.second == 0)
+    assert first == [(1, "a", 2), (2, "b", 1)]

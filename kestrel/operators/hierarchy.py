@@ -5,7 +5,7 @@ are cached while the walk goes on and checkpointed to the shared folder every
 few levels, and the finished walk is checkpointed once, so the plan stays
 short however deep the forest is and a lost executor recomputes only from
 the last checkpoint.
-The driver only loops over levels; no node data passes through it.
+Spark's driver program only loops over levels; no node data passes through it.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Readers for raw files: numbered lines, delimited and fixed-width records, JSON, whole documents,
 file listings and small-file compaction.
 
-Everything is a DataFrame scan; nothing is read on the driver.  Line
+Everything is a DataFrame scan; nothing is read on Spark's driver.  Line
 numbers of raw text are computed without a single-task window: each input
 split (``_metadata.file_block_start``) counts its lines, the counts are
 summed per file in split order, and every row adds its offset within its

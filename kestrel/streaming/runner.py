@@ -33,23 +33,44 @@ def overwrite_batch(sink: str) -> BatchWriter:
     return write
 
 
+def _default_state_partitions(spark: SparkSession) -> int:
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:  # no context (Spark Connect): keep the session's own setting
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_until_caught_up(
     stream: DataFrame,
     writer: BatchWriter,
     checkpoint: str,
     output_mode: str = "update",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything available now in micro-batches, then stop (raises if the query failed).
 
     A later call with the same checkpoint continues from the stored offsets
     and state; for a live source, start the same plan with a processing-time
     trigger instead.
+
+    Stateful operators keep one state store per shuffle partition, and
+    streams get no adaptive coalescing, so the count is chosen here rather
+    than inherited: ``state_partitions`` (default: the cluster's parallelism)
+    applies while the query starts and is then fixed in its checkpoint; the
+    session's own setting is restored right after.
     """
+    spark = stream.sparkSession
+    partitions = state_partitions or _default_state_partitions(spark)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         w = w.queryName(name)
-    query = w.trigger(availableNow=True).start()
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = w.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from kestrel.operators.graph import adjacency_edges, common_neighbours, invert_adjacency
 from kestrel.operators.text import watchlist_counts
 from kestrel.operators.validation import enforce
-from kestrel.plans import people, shop
+from kestrel.plans import access_logs, people, ratings, responses, shop
 from kestrel.plans import text_files as tf
 from kestrel.sources.files import load_lines, read_delimited
-from kestrel.sources.sinks import export_json, write_by_lookup, write_lines, write_named_outputs
+from kestrel.sources.sinks import export_json, publish_to_folder, write_by_lookup, write_lines, write_named_outputs
 
 log = logging.getLogger(__name__)
 
@@ -160,6 +160,52 @@ def common_friends_job(spark, input_path, out, **_):
     return {}
 
 
+def request_counts_job(spark, input_path, out, **_):
+    lines = spark.read.parquet(input_path) if input_path.rstrip("/").endswith(".parquet") else spark.read.text(
+        input_path).withColumnRenamed("value", "line")
+    obs = Observation("requests")
+    write_lines(access_logs.count_requests(lines, obs), out, ["request", "n"])
+    return _observed(obs)
+
+
+def subject_average_scores_job(spark, input_path, out, **_):
+    records = tf.score_records(_lines(spark, input_path, tf.CLASS))
+    obs = Observation("scores")
+    records = records.observe(obs, F.count_if(~F.col("valid")).alias("rejected"))
+    write_lines(tf.average_scores(records), out, ["name", "total", "average"])
+    return _observed(obs)
+
+
+def count_above_threshold_job(spark, input_path, out, threshold=5, **_):
+    obs = Observation("kept")
+    kept = tf.filter_above(tf.number_values(_lines(spark, input_path, tf.NUMBERS)), threshold, obs)
+    write_lines(kept, out, ["file_name", "line_no", "value"])
+    return _observed(obs)
+
+
+def unwrap_responses_job(spark, input_path, out, **_):
+    unwrapped = responses.unwrapped_responses(_lines(spark, input_path, responses.RESPONSES)).persist()
+    try:
+        unwrapped.filter("ok").select("file_name", "line_no", "payload").write.mode("overwrite").json(f"{out}/ok")
+        unwrapped.filter("NOT ok").select("file_name", "line_no", "error").write.mode("overwrite").json(f"{out}/errors")
+    finally:
+        unwrapped.unpersist()
+    return {}
+
+
+def normalize_order_dates_job(spark, input_path, out, **_):
+    dates = shop.order_dates(shop.shop_records(_lines(spark, input_path, None)))
+    dates.filter("NOT rejected").drop("rejected").write.mode("overwrite").parquet(out)
+    _rejects(dates.filter("rejected").select("source_file", "line_no", "order_date_text"), out)
+    return {}
+
+
+def publish_ratings_job(spark, input_path, out, partitions=6, **_):
+    messages = ratings.messages_to_publish(ratings.unique_messages(spark.read.parquet(input_path)), partitions)
+    publish_to_folder(messages, out)
+    return {}
+
+
 JOBS: dict[str, Callable[..., dict]] = {
     "order_product_join": order_product_join_job,
     "word_count_job": word_count_job,
@@ -174,6 +220,12 @@ JOBS: dict[str, Callable[..., dict]] = {
     "top_order_line": top_order_line_job,
     "list_inversion": list_inversion_job,
     "common_friends": common_friends_job,
+    "request_counts": request_counts_job,
+    "subject_average_scores": subject_average_scores_job,
+    "count_above_threshold": count_above_threshold_job,
+    "unwrap_responses": unwrap_responses_job,
+    "normalize_order_dates": normalize_order_dates_job,
+    "publish_ratings": publish_ratings_job,
 }
 
 

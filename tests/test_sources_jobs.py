@@ -125,16 +125,28 @@ def test_run_job_on_raw_text_files(spark, scratch_dir):
 
 @pytest.mark.parametrize("job", ["order_product_join", "salary_ranking", "province_expense_totals",
                                  "profile_leaderboards", "top_star_per_gender", "group_sort_job",
-                                 "yearly_max_temperature", "chinese_term_count", "top_order_line"])
+                                 "yearly_max_temperature", "chinese_term_count", "top_order_line",
+                                 "request_counts", "subject_average_scores", "count_above_threshold",
+                                 "unwrap_responses", "normalize_order_dates", "publish_ratings"])
 def test_jobs_run_on_stored_tables(spark, sf_small, scratch_dir, job):
     table = {
         "order_product_join": "shop_lines", "top_order_line": "shop_lines",
         "province_expense_totals": "staff_expenses", "profile_leaderboards": "fan_profiles",
-        "top_star_per_gender": "star_searches",
+        "top_star_per_gender": "star_searches", "request_counts": "access_lines",
+        "normalize_order_dates": "shop_lines", "publish_ratings": "rating_stream",
     }.get(job, "text_inputs")
     result = run_job(spark, job, os.path.join(sf_small, f"{table}.parquet"), scratch_dir)
     assert result.succeeded, result.error
-    assert os.path.exists(os.path.join(result.output, "_SUCCESS"))
+    written = [os.path.join(result.output, "_SUCCESS")] if job != "unwrap_responses" else [
+        os.path.join(result.output, "ok", "_SUCCESS"), os.path.join(result.output, "errors", "_SUCCESS")]
+    assert all(os.path.exists(p) for p in written)
+    if job in ("request_counts", "subject_average_scores"):
+        assert result.counters["rejected"] > 0
+    if job == "count_above_threshold":
+        assert result.counters["kept"] > 0
+    if job == "publish_ratings":
+        assert sorted(n for n in os.listdir(result.output) if n.startswith("target_partition=")) == [
+            f"target_partition={i}" for i in range(6)]
 
 
 def test_expense_job_on_gbk_text(spark, scratch_dir):

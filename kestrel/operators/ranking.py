@@ -52,7 +52,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     )
 
 
-def _exclusive_prefix_count(counts: DataFrame, order: Sequence[Column], count_col: str, name: str) -> DataFrame:
+def exclusive_prefix_count(counts: DataFrame, order: Sequence[Column], count_col: str, name: str) -> DataFrame:
     """For each row of a (small, aggregated) table: the sum of ``count_col`` over all rows before it."""
     tagged = _tagged_sort(counts, order)
     offsets = _partition_offsets(tagged, F.col(count_col))
@@ -82,7 +82,7 @@ def position_within_groups(
     group_order = [F.col(g).asc_nulls_first() for g in groups]
     ranked = with_global_position(df, [*group_order, *order], "__g")
     counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
-    starts = _exclusive_prefix_count(counts, group_order, "__n", "__start").drop("__n")
+    starts = exclusive_prefix_count(counts, group_order, "__n", "__start").drop("__n")
     starts = starts.select(*[F.col(g).alias(f"__k_{i}") for i, g in enumerate(groups)], "__start")
     cond = None
     for i, g in enumerate(groups):

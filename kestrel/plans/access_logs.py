@@ -25,6 +25,7 @@ from kestrel.functions.access_log import (
 )
 from kestrel.functions.timezones import utc_wall_clock
 from kestrel.operators.ranking import top_k, top_k_per_group
+from kestrel.operators.sessions import session_ids, session_summary
 from kestrel.sources.tables import read_table
 
 
@@ -210,3 +211,37 @@ WITH p AS (
 SELECT day, CAST(CAST(code AS INTEGER) // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS n
 FROM p WHERE day IS NOT NULL AND code <> '' GROUP BY 1, 2
 """
+
+
+def client_sessions_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Browsing sessions per client: a new session after ``gap_seconds`` without a request.
+
+    Events are lines with a client and a logged time; ties in time are
+    ordered by line id.  A client making a tenth of all requests is still
+    split over many tasks (see :mod:`kestrel.operators.sessions`).
+    """
+    events = lines.filter(F.trim("line") != "").select(
+        "line_id", client_key("line").alias("client"), log_instant("line").alias("ts")
+    ).filter(F.col("ts").isNotNull())
+    return session_summary(session_ids(events, "client", "ts", "line_id", gap_seconds), "client", "ts")
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-client browsing sessions of the access log (30 idle minutes end a session)."""
+    return client_sessions_from_lines(_access_lines(spark, tables_dir))
+
+
+CLIENT_SESSIONS_SQL = r"""
+WITH e AS (
+  SELECT line_id, split_part(trim(line), ' ', 1) AS client,
+         try_strptime(regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]', 1),
+                      '%d/%b/%Y:%H:%M:%S %z') AS ts
+  FROM access_lines WHERE trim(line) <> ''),
+f AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY ts, line_id)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY client ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS session_no FROM f)
+SELECT client, session_no::BIGINT AS session_no, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds
+FROM g GROUP BY client, session_no
+"""

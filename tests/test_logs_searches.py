@@ -198,3 +198,26 @@ def test_sku_rating_trend_per_day(spark, data_root, folder):
         spark_rows(ratings.sku_rating_trend_per_day(spark, tables)),
         duckdb_rows(duckdb_connection(tables), ratings.SKU_RATING_TREND_PER_DAY_SQL),
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_client_sessions(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(al.client_sessions(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), al.CLIENT_SESSIONS_SQL),
+    )
+
+
+def test_sessions_with_small_blocks_and_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.sessions import session_ids, session_summary
+
+    # Made-up events: one hot key with a gap in the middle, and two quiet keys.
+    rows = [(i, "hot", 60 * i + (4000 if i >= 50 else 0)) for i in range(100)]
+    rows += [(1000, "a", 0), (1001, "a", 5000), (1002, "b", 10)]
+    df = spark.createDataFrame(rows, "id int, k string, t long").select(
+        "id", "k", F.timestamp_seconds("t").alias("ts")).repartition(6)
+    got = {(r.k, r.session_no): r.requests for r in session_summary(session_ids(df, "k", "ts", "id", 1800, block=7), "k", "ts").collect()}
+    assert got == {("hot", 1): 50, ("hot", 2): 50, ("a", 1): 1, ("a", 2): 1, ("b", 1): 1}

@@ -86,3 +86,8 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_tiny):
     for job in (access_logs.daily_top_requests, social.friend_recommendations):
         plan = _plan(job(spark, sf_tiny))
         assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__
+
+
+def test_sessions_have_no_per_client_window(spark, sf_tiny):
+    plan = _plan(access_logs.client_sessions(spark, sf_tiny))
+    assert "windowspecdefinition(client" not in plan and "rangepartitioning(client" in plan

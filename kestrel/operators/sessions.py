@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import exclusive_prefix_count, with_global_position
+from kestrel.session import shared_dir
 
 
 def session_ids(
@@ -48,6 +49,10 @@ def session_ids(
             F.lit(1),
         ).otherwise(F.lit(0)),
     ).withColumn("__block", F.floor((F.col("__pos") - 1) / F.lit(block)))
+    # Both the block totals and the per-block windows read the flagged events: store them once
+    # (a reliable checkpoint in the shared folder) instead of sorting and joining twice.
+    shared_dir(events.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
     block_starts = flagged.groupBy("__block").agg(F.sum("__start").alias("__n"))
     offsets = exclusive_prefix_count(block_starts, [F.asc("__block")], "__n", "__offset").drop("__n")
     within = F.sum("__start").over(

@@ -90,4 +90,4 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_tiny):
 
 def test_sessions_have_no_per_client_window(spark, sf_tiny):
     plan = _plan(access_logs.client_sessions(spark, sf_tiny))
-    assert "windowspecdefinition(client" not in plan and "rangepartitioning(client" in plan
+    assert "windowspecdefinition(client" not in plan

@@ -20,7 +20,7 @@ from kestrel.functions.parsing import strict_int, strict_long, under_folder
 from kestrel.operators.ranking import position_within_groups, top_k, with_global_position
 from kestrel.operators.text import (
     DEFAULT_TERMS,
-    segment_terms,
+    segmented_terms,
     single_space_tokens,
     term_counts,
     whitespace_tokens,
@@ -71,7 +71,7 @@ GROUP BY word
 def segmented_term_counts(lines: DataFrame, dictionary=DEFAULT_TERMS) -> DataFrame:
     """Counts of dictionary terms (longest match first) and other tokens in unspaced Chinese text."""
     nonblank = lines.filter(F.trim("line") != "")
-    return term_counts(nonblank.select(F.explode(segment_terms("line", dictionary)).alias("term")), "term")
+    return term_counts(segmented_terms(nonblank, dictionary), "term")
 
 
 def chinese_term_count(spark: SparkSession, tables_dir: str) -> DataFrame:

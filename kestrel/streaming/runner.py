@@ -19,6 +19,9 @@ from kestrel.operators.relational import first_per_key
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/batch_id={batch_id}"
@@ -47,6 +50,7 @@ def run_until_caught_up(
     output_mode: str = "update",
     name: str | None = None,
     state_partitions: int | None = None,
+    rocksdb: bool = False,
 ) -> None:
     """Process everything available now in micro-batches, then stop (raises if the query failed).
 
@@ -58,7 +62,9 @@ def run_until_caught_up(
     streams get no adaptive coalescing, so the count is chosen here rather
     than inherited: ``state_partitions`` (default: the cluster's parallelism)
     applies while the query starts and is then fixed in its checkpoint; the
-    session's own setting is restored right after.
+    session's own setting is restored right after.  ``rocksdb`` keeps the
+    state in RocksDB on local disk instead of the JVM heap, for state that
+    grows without bound (one entry per distinct key, never expired).
     """
     spark = stream.sparkSession
     partitions = state_partitions or _default_state_partitions(spark)
@@ -66,11 +72,19 @@ def run_until_caught_up(
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         w = w.queryName(name)
+    previous_store = spark.conf.get(_STATE_STORE, None)
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    if rocksdb:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
         query = w.trigger(availableNow=True).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+        if rocksdb:
+            if previous_store is None:
+                spark.conf.unset(_STATE_STORE)
+            else:
+                spark.conf.set(_STATE_STORE, previous_store)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -74,10 +74,12 @@ def hourly_term_counts_by_sent_time(searches: DataFrame, watermark: str = "3 hou
     return _windowed(counts)
 
 
-def run_counts(spark: SparkSession, counts: DataFrame, keys: list[str], purpose: str) -> DataFrame:
+def run_counts(
+    spark: SparkSession, counts: DataFrame, keys: list[str], purpose: str, rocksdb: bool = False
+) -> DataFrame:
     """Run an update-mode count stream to completion and return its final counts per key."""
     base = work_path(spark, purpose)
-    run_until_caught_up(counts, overwrite_batch(f"{base}/updates"), f"{base}/checkpoint", "update")
+    run_until_caught_up(counts, overwrite_batch(f"{base}/updates"), f"{base}/checkpoint", "update", rocksdb=rocksdb)
     values = [c for c in counts.columns if c not in keys]
     return latest_per_key(read_batches(spark, f"{base}/updates"), keys, values).select(*counts.columns)
 
@@ -94,7 +96,9 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per whole message of the search stream."""
-    return run_counts(spark, message_counts(_search_stream(spark, tables_dir)), ["message"], "running-count")
+    # One state entry per distinct message, never expired: kept in RocksDB rather than on the heap.
+    counts = message_counts(_search_stream(spark, tables_dir))
+    return run_counts(spark, counts, ["message"], "running-count", rocksdb=True)
 
 
 def sliding_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

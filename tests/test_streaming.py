@@ -40,7 +40,8 @@ def _write_lines(spark, folder, name, lines, start_id):
     df.coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_running_count_survives_restart(spark, scratch_dir):
+@pytest.mark.parametrize("rocksdb", [False, True])
+def test_running_count_survives_restart(spark, scratch_dir, rocksdb):
     # Made-up search lines written as separate files; the query is stopped and restarted in between.
     source = os.path.join(scratch_dir, "source")
     base = os.path.join(scratch_dir, "job")
@@ -53,7 +54,9 @@ def test_running_count_survives_restart(spark, scratch_dir):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
             "recursiveFileLookup", "true"
         ).parquet(source)
-        run_until_caught_up(searches.message_counts(stream), overwrite_batch(f"{base}/updates"), f"{base}/ckpt")
+        run_until_caught_up(
+            searches.message_counts(stream), overwrite_batch(f"{base}/updates"), f"{base}/ckpt", rocksdb=rocksdb
+        )
 
     run()
     _write_lines(spark, source, "part2", second, 100)

@@ -25,8 +25,8 @@ def unique_message_stream(records: DataFrame, lateness: str = "3 hours") -> Data
 
 def decoded_stream(records: DataFrame, lateness: str = "3 hours") -> DataFrame:
     """Unique messages decoded; the raw value is kept as ``raw_value`` for the quarantine."""
-    unique = unique_message_stream(records, lateness).withColumnRenamed("value", "raw_value")
-    return decode_ratings(unique.withColumn("value", F.col("raw_value")), keep=("raw_value",))
+    unique = unique_message_stream(records, lateness).withColumn("raw_value", F.col("value"))
+    return decode_ratings(unique, keep=("raw_value",))
 
 
 def ingest_writer(base: str):
@@ -76,13 +76,15 @@ def window_rating_sums(decoded: DataFrame, length: str = "40 seconds", slide: st
 
     ``watermark`` is only needed when the input has none yet; after the
     de-duplication step the record-time watermark is already defined.
+    Messages without a rating are skipped inside the aggregates (``sum``
+    ignores nulls), not by a filter, which would repeat the JSON parse.
     """
-    rated = decoded.filter(F.col("rating").isNotNull())
     if watermark is not None:
-        rated = rated.withWatermark("event_time", watermark)
+        decoded = decoded.withWatermark("event_time", watermark)
     sums = (
-        rated.groupBy(F.window("event_time", length, slide))
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").cast("bigint").alias("rating_sum"))
+        decoded.groupBy(F.window("event_time", length, slide))
+        .agg(F.count("rating").alias("n_ratings"), F.sum("rating").cast("bigint").alias("rating_sum"))
+        .filter(F.col("n_ratings") > 0)
     )
     return sums.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                        "n_ratings", "rating_sum")

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_dir
+
 _PART = "__part"
 _RID = "__rid"
 
@@ -40,9 +42,20 @@ def _partition_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
     return sizes.select(_PART, "__first", F.coalesce(earlier, F.lit(0)).cast("bigint").alias("__before"))
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n in the given order, computed without a single-task window."""
+def with_global_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", materialize: bool = False
+) -> DataFrame:
+    """Add ``name`` = 1..n in the given order, computed without a single-task window.
+
+    The sorted rows are read twice (to count each partition, then to number
+    it), so by default they are sorted twice.  ``materialize`` stores them
+    once instead, with a reliable checkpoint in the shared folder: one sort
+    plus a write, the better trade for large inputs that are consumed again.
+    """
     tagged = _tagged_sort(df, order)
+    if materialize:
+        shared_dir(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     offsets = _partition_offsets(tagged, F.lit(1))
     # One offsets row per shuffle partition: a size bounded by the partition count.
     return (

@@ -37,7 +37,8 @@ def session_ids(
     block: int = 1_000_000,
 ) -> DataFrame:
     """``events`` with ``session_id``: a global, consecutive session number (1-based)."""
-    numbered = with_global_position(events, [F.asc(key), F.asc(ts), F.asc(tiebreak)], "__pos")
+    # Numbered events feed both sides of the predecessor join: sort them once and store them.
+    numbered = with_global_position(events, [F.asc(key), F.asc(ts), F.asc(tiebreak)], "__pos", materialize=True)
     previous = numbered.select(
         (F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__prev_key"), F.col(ts).alias("__prev_ts")
     )

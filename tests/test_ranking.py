@@ -49,3 +49,12 @@ def test_top_k_variants(spark):
         for i, r in enumerate(members[:2]):
             assert got[(key, i + 1)] == r[0]
     assert len(got) == 2 * len({r[1] for r in rows})
+
+
+def test_materialized_positions_equal_recomputed(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id int, g string, v int").repartition(9)
+    order = [F.asc("g"), F.desc("v"), F.asc("id")]
+    plain = sorted((r.id, r.position) for r in with_global_position(df, order).collect())
+    stored = sorted((r.id, r.position) for r in with_global_position(df, order, materialize=True).collect())
+    assert plain == stored

@@ -213,6 +213,13 @@ FROM p WHERE day IS NOT NULL AND code <> '' GROUP BY 1, 2
 """
 
 
+def _session_events(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.trim("line") != "").select(
+        "line_id", client_key("line").alias("client"), log_instant("line").alias("ts"),
+        request_text("line").alias("request"),
+    ).filter(F.col("ts").isNotNull())
+
+
 def client_sessions_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Browsing sessions per client: a new session after ``gap_seconds`` without a request.
 
@@ -220,9 +227,7 @@ def client_sessions_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> Dat
     ordered by line id.  A client making a tenth of all requests is still
     split over many tasks (see :mod:`kestrel.operators.sessions`).
     """
-    events = lines.filter(F.trim("line") != "").select(
-        "line_id", client_key("line").alias("client"), log_instant("line").alias("ts")
-    ).filter(F.col("ts").isNotNull())
+    events = _session_events(lines).drop("request")
     return session_summary(session_ids(events, "client", "ts", "line_id", gap_seconds), "client", "ts")
 
 
@@ -245,3 +250,55 @@ SELECT client, session_no::BIGINT AS session_no, min(ts) AS session_start, max(t
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds
 FROM g GROUP BY client, session_no
 """
+
+
+def session_pages_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per client session: distinct requested pages, and the first and last page requested.
+
+    Lines without a request still belong to their session (they can start
+    or extend it) but name no page.  Entry and exit pages are ``min_by`` /
+    ``max_by`` on (time, line id) and the distinct count is Spark's two-phase
+    distinct aggregation, so a long session is combined map-side.
+    """
+    sessioned = session_ids(_session_events(lines), "client", "ts", "line_id", gap_seconds)
+    order = F.struct("ts", "line_id")
+    pages = sessioned.filter(F.col("request").isNotNull()).groupBy("session_id").agg(
+        F.count_distinct("request").alias("pages"),
+        F.min_by("request", order).alias("entry_page"),
+        F.max_by("request", order).alias("exit_page"),
+    )
+    sessions = sessioned.groupBy("session_id").agg(F.min("client").alias("client"))
+    first = sessions.groupBy("client").agg(F.min("session_id").alias("__first"))
+    numbered = sessions.join(first, "client").select(
+        "client", "session_id", (F.col("session_id") - F.col("__first") + 1).alias("session_no")
+    )
+    return numbered.join(pages, "session_id", "left").select(
+        "client", "session_no", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"), "entry_page", "exit_page"
+    )
+
+
+def session_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct pages and entry/exit page of every client session of the access log."""
+    return session_pages_from_lines(_access_lines(spark, tables_dir))
+
+
+SESSION_PAGES_SQL = r"""
+WITH e AS (
+  SELECT line_id, line, split_part(trim(line), ' ', 1) AS client,
+         CASE WHEN instr(line, 'GET') > 0 THEN instr(line, 'GET') ELSE instr(line, 'POST') END AS st,
+         try_strptime(regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]', 1),
+                      '%d/%b/%Y:%H:%M:%S %z') AS ts
+  FROM access_lines WHERE trim(line) <> ''),
+f AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM e WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY client ORDER BY ts, line_id)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY client ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS session_no FROM f),
+h AS (
+  SELECT *, CASE WHEN st > 0 AND instr(substr(line, st), 'HTTP') > 0
+                 THEN trim(substr(substr(line, st), 1, instr(substr(line, st), 'HTTP') - 1)) END AS request
+  FROM g)
+SELECT client, session_no::BIGINT AS session_no, count(DISTINCT request) AS pages,
+       arg_min(request, (ts, line_id)) FILTER (WHERE request IS NOT NULL) AS entry_page,
+       arg_max(request, (ts, line_id)) FILTER (WHERE request IS NOT NULL) AS exit_page
+FROM h GROUP BY client, session_no
+"""

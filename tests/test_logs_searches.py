@@ -221,3 +221,12 @@ def test_sessions_with_small_blocks_and_a_hot_key(spark):
         "id", "k", F.timestamp_seconds("t").alias("ts")).repartition(6)
     got = {(r.k, r.session_no): r.requests for r in session_summary(session_ids(df, "k", "ts", "id", 1800, block=7), "k", "ts").collect()}
     assert got == {("hot", 1): 50, ("hot", 2): 50, ("a", 1): 1, ("a", 2): 1, ("b", 1): 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_session_pages(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(al.session_pages(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), al.SESSION_PAGES_SQL),
+    )

@@ -79,6 +79,15 @@ def chinese_term_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmented_term_counts(lines_under(_text_inputs(spark, tables_dir), PROSE))
 
 
+CHINESE_TERM_COUNT_SQL = r"""
+SELECT term, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(line,
+        '(?:数据仓库|数据分析|大数据|仓库|分析|处理|学习|实时|平台|推荐|数据|日志|框架|流式|清洗|用户|画像|离线|系统|计算|调度|集群|[^\s\p{Han}]+|\S)')) AS term
+      FROM text_inputs WHERE starts_with(file_name, 'input/prose/') AND trim(line) <> '')
+GROUP BY term
+"""
+
+
 def single_space_word_counts(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Word count splitting at every single space; also fills ``observation`` with
     ``lines`` (lines read) and ``empty_lines`` in the same pass."""
@@ -446,6 +455,14 @@ def json_users(lines: DataFrame) -> DataFrame:
     )
 
 
+READ_JSON_FILES_SQL = """
+SELECT file_name, line_no, line::JSON->>'username' AS username, TRY_CAST(line::JSON->>'age' AS INTEGER) AS age,
+       line::JSON->>'address' AS address
+FROM text_inputs
+WHERE starts_with(file_name, 'input/users/') AND json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+"""
+
+
 def read_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON user records of the users files as typed rows."""
     return json_users(lines_under(_text_inputs(spark, tables_dir), USERS))

@@ -23,6 +23,8 @@ CASES = [
     (tf.stay_records_latest_first, tf.STAY_LATEST_FIRST_SQL),
     (tf.read_documents, tf.READ_DOCUMENTS_SQL),
     (tf.format_kv_rows, tf.FORMAT_KV_ROWS_SQL),
+    (tf.chinese_term_count, tf.CHINESE_TERM_COUNT_SQL),
+    (tf.read_json_files, tf.READ_JSON_FILES_SQL),
 ]
 
 

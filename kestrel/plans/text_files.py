@@ -459,7 +459,7 @@ READ_JSON_FILES_SQL = """
 SELECT file_name, line_no, line::JSON->>'username' AS username, TRY_CAST(line::JSON->>'age' AS INTEGER) AS age,
        line::JSON->>'address' AS address
 FROM text_inputs
-WHERE starts_with(file_name, 'input/users/') AND json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+WHERE starts_with(file_name, 'input/users/') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 """
 
 

@@ -230,3 +230,11 @@ def test_session_pages(spark, data_root, folder):
         spark_rows(al.session_pages(spark, tables)),
         duckdb_rows(duckdb_connection(tables), al.SESSION_PAGES_SQL),
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["unwrap_responses", "extract_response_fields", "flatten_response_items"])
+def test_response_jobs_match_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    sql = getattr(responses, name.upper() + "_SQL")
+    assert_same_rows(spark_rows(getattr(responses, name)(spark, tables)), duckdb_rows(duckdb_connection(tables), sql))

@@ -119,3 +119,18 @@ SKU_RATING_TREND_PER_DAY_SQL = "WITH " + _DECODE_SQL + """
 SELECT sku_id, CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS n_ratings, avg(rating) AS avg_rating
 FROM d WHERE sku_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY 1, 2
 """
+
+
+# The key hash in SQL: h = 31*h + unit over the key's characters (UTF-16 units for keys inside the Basic
+# Multilingual Plane), kept modulo 2^32 and read as a signed 32-bit integer, then taken modulo 6.
+PUBLISH_RATINGS_SQL = """
+WITH m AS (SELECT * FROM rating_stream QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1),
+h AS (
+  SELECT *, list_reduce(list_transform(string_split(key, ''), lambda c: unicode(c)::BIGINT),
+                        lambda acc, u: (acc * 31 + u) % 4294967296, 0::BIGINT) AS unsigned_hash
+  FROM m WHERE key IS NOT NULL)
+SELECT topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset, key, value,
+       CAST((((CASE WHEN unsigned_hash >= 2147483648 THEN unsigned_hash - 4294967296 ELSE unsigned_hash END) % 6) + 6) % 6
+            AS INTEGER) AS target_partition
+FROM h
+"""

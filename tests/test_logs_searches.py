@@ -238,3 +238,12 @@ def test_response_jobs_match_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     sql = getattr(responses, name.upper() + "_SQL")
     assert_same_rows(spark_rows(getattr(responses, name)(spark, tables)), duckdb_rows(duckdb_connection(tables), sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_ratings_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        spark_rows(ratings.publish_ratings(spark, tables)),
+        duckdb_rows(duckdb_connection(tables), ratings.PUBLISH_RATINGS_SQL),
+    )

@@ -41,7 +41,6 @@ def create_kv_table(spark: SparkSession, database: str, location: str, table: st
 def kv_session(spark: SparkSession, lines: DataFrame, database: str, location: str, table: str = "src") -> KvSession:
     """Create (if absent) and append to the key/value table, then query it and store a copy with CTAS."""
     name = create_kv_table(spark, database, location, table)
-    create_kv_table(spark, database, location, table)  # a second creation is a no-op
     valid = kv_records(lines).filter("valid").select("key", "value")
     valid.write.insertInto(name)
     rows = spark.sql(f"SELECT key, value FROM {name} WHERE key < 10 ORDER BY key")

@@ -79,6 +79,7 @@ def test_sql_job_rejects_unclosed_comment(spark, sf_small, scratch_dir):
 
 def test_kv_session_creates_once_and_reports(spark, sf_small, scratch_dir):
     lines = catalog.lines_under(catalog.read_table(spark, sf_small, "text_inputs"), catalog.KV)
+    catalog.create_kv_table(spark, "kv_test_db", os.path.join(scratch_dir, "db"))
     first = catalog.kv_session(spark, lines, "kv_test_db", os.path.join(scratch_dir, "db"))
     second = catalog.kv_session(spark, lines, "kv_test_db", os.path.join(scratch_dir, "db"))
     assert second.total_rows == 2 * first.total_rows

@@ -9,14 +9,13 @@ words then tells copies and paraphrases from texts that only share a topic.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.text_arrays import NULL_ID, Words, document_key, mix, text_blocks
+from kestrel.llm.text_arrays import NULL_ID, KnownHashes, Words, document_key, fold_case, mix, text_blocks
 from kestrel.sources.tables import read_table
 
 #: A passage is two neighbouring strides.
@@ -34,42 +33,14 @@ FOUND = "id long, tag int, item_id long, overlap double, answer_overlap double"
 SET_BITS = 512
 
 
-def folded_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words without regard to the case of A-Z."""
-    upper = (data >= 65) & (data <= 90)
-    return Words(data + (upper * np.uint8(32)), offsets)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The words of benchmark items, found by sorted hashes behind a table of their leading bits.
+class Strides:
+    """The strides of a block of texts and the known words in each.
 
-    Words that no item uses cannot bring a passage closer to one, so they are left out.
+    Known are the words of benchmark items; others cannot bring a passage closer to one.
     """
 
-    hashes: np.ndarray
-    leading: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray) -> Vocabulary:
-        hashes = np.unique(hashes)
-        leading = np.zeros(1 << 20, bool)
-        leading[hashes >> np.uint64(44)] = True
-        return cls(hashes, leading)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of known words, and their numbers."""
-        place = np.flatnonzero(self.leading[hashes >> np.uint64(44)])
-        number = np.minimum(np.searchsorted(self.hashes, hashes[place]), len(self.hashes) - 1)
-        known = self.hashes[number] == hashes[place]
-        return place[known], number[known]
-
-
-class Strides:
-    """The strides of a block of texts: the known words in each, and the strides that begin a text's passages."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary):
-        self.words = folded_words(data, offsets)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, vocabulary: KnownHashes):
+        self.words = Words(fold_case(data), offsets)
         per_text = np.maximum(-(-self.words.counts() // STRIDE), 1)
         self.offsets = np.append(0, np.cumsum(per_text))
         place, self.number = vocabulary.find(self.words.hashes)
@@ -79,7 +50,7 @@ class Strides:
         self.is_last[self.offsets[1:] - 1] = True
 
 
-def sketch_passages(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def sketch_passages(batches: Iterable[pa.RecordBatch], vocabulary: KnownHashes) -> Iterator[pa.RecordBatch]:
     """Random signed sums of the passages' word counts, and in row 0 in how many strides each word stands.
 
     Each stride goes with its content's random sign to one row of the sketch, which keeps the
@@ -116,7 +87,7 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
-def latent_space(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def latent_space(texts: DataFrame, vocabulary: KnownHashes) -> np.ndarray:
     """A vector for each word of the vocabulary: its rarity times its place on the passages' main axes.
 
     Axes are scaled to equal variance, so that frequent words, which make up the first
@@ -152,7 +123,7 @@ def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> in
 class Items:
     """Benchmark items as word hashes, with what the comparisons need."""
 
-    def __init__(self, ids: list[int | None], hashes: list[np.ndarray], vocabulary: Vocabulary):
+    def __init__(self, ids: list[int | None], hashes: list[np.ndarray], vocabulary: KnownHashes):
         self.ids = ids
         self.sizes = np.array([len(h) for h in hashes])
         self.masks = [self.places(h.tolist()) for h in hashes]
@@ -189,7 +160,7 @@ def near_passages(strides: Strides, vectors: np.ndarray, item_vectors: np.ndarra
 
 
 def find_leaks(
-    batches: Iterable[pa.RecordBatch], items: Items, vocabulary: Vocabulary, vectors: np.ndarray, least_cosine: float, least_overlap: float
+    batches: Iterable[pa.RecordBatch], items: Items, vocabulary: KnownHashes, vectors: np.ndarray, least_cosine: float, least_overlap: float
 ) -> Iterator[pa.RecordBatch]:
     """Candidates from the latent space whose words largely stand in the document in the item's order."""
     item_vectors = normalised(np.stack([vectors[n].sum(axis=0) for n in items.numbers])).T
@@ -261,14 +232,14 @@ def leaked_items(
         ids: list[int | None] = []
         hashes: list[np.ndarray] = []
         for batch, data, offsets in text_blocks(rows.to_batches()):
-            words = folded_words(data, offsets)
+            words = Words(fold_case(data), offsets)
             for item_id, a, b in zip(batch.column("item_id").to_pylist(), words.offsets[:-1], words.offsets[1:]):
                 if b - a >= least_words:
                     ids.append(item_id)
                     hashes.append(words.hashes[a:b])
         if not ids:
             continue
-        vocabulary = Vocabulary.of(np.concatenate(hashes))
+        vocabulary = KnownHashes(np.concatenate(hashes))
         items = Items(ids, hashes, vocabulary)
         vectors = latent_space(texts, vocabulary)
         search = lambda b, i=items, v=vocabulary, x=vectors: find_leaks(b, i, v, x, least_cosine, least_overlap)

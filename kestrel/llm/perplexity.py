@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.text_arrays import (
-    BYTE_VALUES, IS_SEPARATOR, RangeHasher, Words, covered, mix, owners, runs_outside, text_blocks,
+    BYTE_VALUES, IS_SEPARATOR, RangeHasher, Words, covered, document_key, mix, owners, runs_outside, text_blocks,
 )
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -140,7 +140,7 @@ def corpus_model(docs: DataFrame, text: str = "text") -> KneserNeyModel:
 
 
 STATISTICS = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "doc_id long, tag int, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_grams long, log_perplexity double"
 )
 
@@ -181,6 +181,7 @@ def text_statistics(batches: Iterable[pa.RecordBatch], model: KneserNeyModel) ->
         logs = np.bincount(owner, weights=model.log_probability(codes.astype(np.int64)), minlength=texts)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
+            "tag": batch.column("tag"),
             "lang": batch.column("lang"),
             "n_words": words.counts(),
             "word_chars": per_text(~IS_SEPARATOR[data] & (data & 0xC0 != 0x80)),
@@ -229,12 +230,14 @@ def judge_quality(
     texts but never under ``least_width`` (in log perplexity).
 
     A null text has no words and fails; a null language is one of its own; ids may
-    be null or repeat; other columns are ignored.
+    be null or repeat; other columns are ignored.  ``tag`` is that of ``document_key``.
     """
     spark = docs.sparkSession
     model = corpus_model(docs, text)
     path = work_path(spark, "text-statistics")
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    texts = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), document_key(doc_id, text)[1], F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
+    )
     (
         texts.mapInArrow(lambda batches: text_statistics(batches, model), STATISTICS)
         .withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
@@ -247,10 +250,17 @@ def judge_quality(
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
-        "lang", F.exp("log_perplexity").alias("perplexity"),
+        "lang", F.exp("log_perplexity").alias("perplexity"), "tag",
     )
 
 
+def good_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents, with all their columns, that the quality rules keep."""
+    kept = judge_quality(docs, doc_id=doc_id, text=text, lang=lang).where("kept")
+    keys = kept.select(document_key("doc_id", "doc_id")[0], "tag").distinct()
+    return docs.select(*document_key(doc_id, text), F.struct("*").alias("row")).join(keys, ["id", "tag"], "left_semi").select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every document and the verdict of the quality rules."""
-    return judge_quality(read_table(spark, tables_dir, "documents"))
+    return judge_quality(read_table(spark, tables_dir, "documents")).drop("tag")

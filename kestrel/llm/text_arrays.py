@@ -111,6 +111,27 @@ class Words:
         return np.diff(self.offsets)
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return data + ((data >= 65) & (data <= 90)) * np.uint8(32)
+
+
+class KnownHashes:
+    """A set of hashes as a sorted array, behind a table of their leading bits that turns most others away."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self.leading = np.zeros(1 << 20, bool)
+        self.leading[self.hashes >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of known hashes, and their numbers in the sorted array."""
+        place = np.flatnonzero(self.leading[hashes >> np.uint64(44)])
+        number = np.minimum(np.searchsorted(self.hashes, hashes[place]), len(self.hashes) - 1)
+        known = self.hashes[number] == hashes[place]
+        return place[known], number[known]
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element, the text it belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

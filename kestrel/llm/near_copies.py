@@ -1,8 +1,7 @@
 """Documents joined by the Jaccard similarity of their word n-grams.
 
-Documents can only be similar if they share one of their rarest n-grams, so that
-links documents loosely into neighbourhoods.  Each neighbourhood is compared in tiles
-of documents of like size.  Hashed bitmaps bound the overlap of two documents from
+Keys that similar documents have in common link documents loosely into
+neighbourhoods.  Each neighbourhood is compared in tiles of documents of like size.  Hashed bitmaps bound the overlap of two documents from
 above, and only pairs within the bound have their sorted n-grams intersected.
 """
 
@@ -17,22 +16,20 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.repeats import whole_groups
-from kestrel.llm.text_arrays import NULL_ID, KnownHashes, RangeHasher, Words, document_key, fold_case, mix, text_blocks
+from kestrel.llm.text_arrays import NULL_ID, RangeHasher, Words, document_key, fold_case, mix, text_blocks
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Percent of the joint n-grams that two documents must share.
 LEAST_SHARED = 75
-#: N-grams in more than this share of documents count as frequent; texts of average length L have at most L / share of them.
-FREQUENT_SHARE = 0.002
-#: Documents among which frequent n-grams are looked for at a time.
-SAMPLE_GROUP = 4_000
+#: Keys of a document, each of the least hashes under several functions.  Two documents that share
+#: 75 % have no key in common with a chance of (1 - 0.75 ** 4) ** 60, about 1 in 10 billion.
+KEYS, KEY_FUNCTIONS = 60, 4
 #: Documents that one tile compares with each other.
 TILE_ROWS = 2_000
 
-DOCUMENTS = "id long, tag int, n_shingles int, content long, frequent array<struct<shingle: long, n: int>>"
-PREFIXES = "shingle long, content long"
+DOCUMENTS = "id long, tag int, n_shingles int, content long, keys array<long>"
 LINKS = "a long, b long"
 
 
@@ -54,75 +51,56 @@ def content_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def describe_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set in brief; with every group of documents, the n-grams frequent among them."""
-    kind = pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int32())]))
-    held: list[np.ndarray] = []
+_FACTORS = (mix(np.arange(1, KEYS * KEY_FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+_BAND = mix(np.arange(1, KEYS + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def neighbourhood_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys that similar sets are all but certain to have in common and others unlikely to."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    for first in range(0, len(short), 1024):
+        least = np.minimum(least, (short[first : first + 1024, None] * _FACTORS).min(axis=0))
+    keys = _BAND
+    for column in least.reshape(KEYS, KEY_FUNCTIONS).T:
+        keys = mix(keys + column)
+    return keys
 
-    def frequent() -> list[dict]:
-        shingles, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.empty(0, np.uint64), np.empty(0, int))
-        often = counts >= max(3, FREQUENT_SHARE * len(held))
-        held.clear()
-        return [{"shingle": s, "n": n} for s, n in zip(shingles[often].view(np.int64).tolist(), counts[often].tolist())]
 
+def describe_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's set in brief; keys stand only with the first of equal sets met here."""
+    seen: set[int] = set()
     for batch, data, offsets in text_blocks(batches):
         sets = shingle_sets(data, offsets)
-        held += sets
+        contents = [content_of(s) for s in sets]
+        keys = []
+        for shingles, content in zip(sets, contents):
+            new = len(shingles) and content not in seen
+            seen.add(content)
+            keys.append(neighbourhood_keys(shingles).view(np.int64) if new else None)
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"),
             "tag": batch.column("tag"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int32()),
-            "content": pa.array([content_of(s) for s in sets], pa.int64()),
-            "frequent": pa.array([[]] * (len(sets) - 1) + [frequent() if len(held) >= SAMPLE_GROUP else []], kind),
-        })
-    if held:  # a row without a document
-        yield pa.RecordBatch.from_pydict({
-            "id": pa.nulls(1, pa.int64()), "tag": pa.nulls(1, pa.int32()), "n_shingles": pa.nulls(1, pa.int32()),
-            "content": pa.nulls(1, pa.int64()), "frequent": pa.array([frequent()], kind),
-        })
-
-
-def rare_prefixes(batches: Iterable[pa.RecordBatch], frequent: KnownHashes) -> Iterator[pa.RecordBatch]:
-    """The first n-grams of each set, in an order that puts frequent ones last.
-
-    Two sets that share enough must share one of them: what follows the prefix is
-    less than what has to be shared.  Sets met before are left out.
-    """
-    seen: set[int] = set()
-    for _, data, offsets in text_blocks(batches):
-        prefixes, contents = [np.empty(0, np.uint64)], []
-        for shingles in shingle_sets(data, offsets):
-            content = content_of(shingles)
-            if not len(shingles) or content in seen:
-                continue
-            seen.add(content)
-            length = len(shingles) - -(-LEAST_SHARED * len(shingles) // 100) + 1
-            is_frequent = np.zeros(len(shingles), bool)
-            if len(frequent.hashes):
-                is_frequent[frequent.find(shingles)[0]] = True
-            prefix = shingles[~is_frequent][:length]
-            prefix = np.concatenate([prefix, shingles[is_frequent][: length - len(prefix)]])
-            prefixes.append(prefix)
-            contents.append(np.full(length, content))
-        yield pa.RecordBatch.from_pydict({
-            "shingle": np.concatenate(prefixes).view(np.int64), "content": np.concatenate([np.empty(0, np.int64), *contents]),
+            "content": pa.array(contents, pa.int64()),
+            "keys": pa.array(keys, pa.list_(pa.int64())),
         })
 
 
 def loose_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by n-gram and content, a link from each set to the first one with that n-gram."""
-    shingle, first = None, None
+    """For rows sorted by key and content, a link from each set to the first one with that key."""
+    key, first = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        shingles, contents = batch.column("shingle").to_numpy(), batch.column("content").to_numpy()
-        new = np.ones(len(shingles), bool)
-        new[1:] = shingles[1:] != shingles[:-1]
+        keys, contents = batch.column("key").to_numpy(), batch.column("content").to_numpy()
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
         heads = contents[np.flatnonzero(new)]
-        if shingles[0] == shingle:
+        if keys[0] == key:
             heads = np.append(first, heads[1:])
         centers = heads[np.cumsum(new) - 1]
-        shingle, first = shingles[-1], centers[-1]
+        key, first = keys[-1], centers[-1]
         pairs = np.unique(np.stack([centers, contents])[:, centers != contents], axis=1)
         yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
 
@@ -194,7 +172,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     A document's set holds its distinct runs of five words, with A-Z in lower case; fewer words
     are one run.  Documents whose sets share at least 75 % of their joint members are linked, and
-    ``component_id`` is the smallest id that links lead to.  No similar pair is missed.
+    ``component_id`` is the smallest id that links lead to.  Links are exact; a similar pair stays
+    unseen with a chance of about 1 in 10 billion (see ``KEYS``).
 
     A null text or one without words has an empty set and is linked with nothing.
     A null id counts as larger than any other.  Rows that share an id and text are one document.
@@ -204,23 +183,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     path = work_path(spark, "shingle-sets")
     texts.mapInArrow(describe_sets, DOCUMENTS).write.parquet(path)
     described = spark.read.schema(DOCUMENTS).parquet(path)
-    sets = described.where("id is not null").drop("frequent")
-    least = FREQUENT_SHARE * sets.count()
-    # at most the sum of all set sizes over that number
-    often = (
-        described.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.n").alias("n")).where(F.col("n") >= least).toArrow()
-    )
-    frequent = KnownHashes(often.column("shingle").to_numpy().view(np.uint64))
-
+    sets = described.drop("keys")
     loose = (
-        texts.select("text").mapInArrow(lambda b: rare_prefixes(b, frequent), PREFIXES)
-        .repartition("shingle").sortWithinPartitions("shingle", "content").mapInArrow(loose_links, LINKS)
+        described.select(F.explode("keys").alias("key"), "content")
+        .repartition("key").sortWithinPartitions("key", "content").mapInArrow(loose_links, LINKS)
     )
     neighbourhoods = connected_components(loose).withColumnRenamed("node", "content")
     one_each = sets.where("n_shingles > 0").groupBy("content").agg(F.min(F.struct("id", "tag", "n_shingles")).alias("d")).select("content", "d.*")
     tiles = with_tiles(one_each.join(neighbourhoods, "content"))
     links = (
-        texts.dropDuplicates(["id", "tag"]).join(tiles, ["id", "tag"]).select("tile", "content", "text")
+        texts.join(tiles, ["id", "tag"]).select("tile", "content", "text")
         .repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_tiles, LINKS)
     )
     components = connected_components(links).withColumnRenamed("node", "content")

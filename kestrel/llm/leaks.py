@@ -45,7 +45,8 @@ class Strides:
         self.offsets = np.append(0, np.cumsum(per_text))
         place, self.number = vocabulary.find(self.words.hashes)
         text = np.searchsorted(self.words.offsets, place, side="right") - 1
-        self.stride = self.offsets[text] + (place - self.words.offsets[text]) // STRIDE
+        of_text, self.slot = np.divmod(place - self.words.offsets[text], STRIDE)
+        self.stride = self.offsets[text] + of_text
         self.is_last = np.zeros(self.offsets[-1], bool)
         self.is_last[self.offsets[1:] - 1] = True
 
@@ -152,9 +153,9 @@ def word_sets(owner: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
 def near_passages(strides: Strides, vectors: np.ndarray, item_vectors: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Passages and items whose latent vectors point the same way."""
     sums = np.zeros((strides.offsets[-1] + 1, vectors.shape[1]), np.float32)
-    if len(strides.number):
-        heads = np.flatnonzero(np.diff(strides.stride, prepend=-1))
-        sums[strides.stride[heads]] = np.add.reduceat(vectors[strides.number], heads)
+    by_slot = np.argsort(strides.slot.astype(np.uint8), kind="stable")
+    for part in np.split(by_slot, np.cumsum(np.bincount(strides.slot, minlength=STRIDE))[:-1]):
+        sums[strides.stride[part]] += vectors[strides.number[part]]  # each stride at most once
     passages = sums[:-1] + np.where(strides.is_last[:, None], 0, sums[1:])
     return np.nonzero(normalised(passages) @ item_vectors >= least_cosine)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from kestrel.llm.text_arrays import mix
+from kestrel.llm.text_arrays import KnownHashes, mix
 from kestrel.sources.tables import read_table
 
 SPACE = "▁"
@@ -89,7 +89,8 @@ class PieceModel:
         self.steps = np.multiply.accumulate(np.append(np.uint64(1), np.full(self.longest, _STEP)))
         hashes = np.concatenate([_hash(np.array([[ord(c) for c in p] for p in group])) for _, group in groupby(self.pieces, len)])
         self.by_hash = np.argsort(hashes)
-        self.hashes = hashes[self.by_hash]
+        self.known = KnownHashes(hashes)
+        self.lengths = np.array([len(p) for p in self.pieces])
 
         contents = [p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else b"" for p in spec.pieces]
         for value, i in enumerate(self.byte_ids):
@@ -135,9 +136,9 @@ class PieceModel:
                 running = running + (codes[:, end - 1 - k].astype(np.uint64) + np.uint64(1)) * self.steps[k]
                 hashes[:, k] = running
             hashes = mix(hashes)
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            row, k = np.nonzero(self.hashes[at] == hashes)
-            piece = self.by_hash[at[row, k]]
+            place, number = self.known.find(hashes.ravel())
+            row, k = np.divmod(place, len(widths))
+            piece = self.by_hash[number]
             before = best[row, end - widths[k]]
             is_open = np.ones(len(row), bool)
             inner = (end > widths[k]) & (before >= 0)
@@ -169,43 +170,41 @@ class PieceModel:
                         text = "".join(SPACE * spaced + bodies[i] for i in own)
                         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(own), length + spaced)
                         for i, ids in zip(own, self.trace_back(codes)):
-                            out[i] = self.with_spaces(len(words[i]) - length, ids)
+                            out[i] = ids if words[i][1:2] != " " else self.with_spaces(len(words[i]) - length, ids)
                     else:
                         for i in own:
                             out[i] = self.spaces(len(words[i]))
         return out
 
-    def trace_back(self, codes: np.ndarray) -> list[np.ndarray]:
+    def trace_back(self, codes: np.ndarray) -> list[bytes]:
         """Follow the pointers of all rows from their ends; unknown characters become bytes."""
         rows, length = codes.shape
         best = self.best_paths(codes)
-        sizes = np.array([len(p) for p in self.pieces])
-        taken = np.full((rows, length), -2)
+        on_path = np.zeros((rows, length), bool)
         at = np.full(rows, length - 1)
         live = np.arange(rows)
         while len(live):
             piece = best[live, at[live]]
-            taken[live, at[live]] = piece
-            at[live] -= np.where(piece < 0, 1, sizes[piece])
+            on_path[live, at[live]] = True
+            at[live] -= np.where(piece < 0, 1, self.lengths[piece])
             live = live[at[live] >= 0]
-        numbers = np.where(taken >= 0, self.piece_ids[taken], -1)
-        result = []
-        for row in range(rows):
-            on_path = taken[row] > -2
-            ids = numbers[row][on_path]
-            if (ids < 0).any():
-                where = np.flatnonzero(on_path)
-                ids = np.concatenate([[n] if n >= 0 else self.byte_ids[list(chr(codes[row, w]).encode())] for n, w in zip(ids, where)])
-            result.append(ids.astype(np.int32))
+        numbers = np.where(best >= 0, self.piece_ids[best], -1)
+        flat = numbers[on_path].tobytes()
+        ends = (4 * np.cumsum(on_path.sum(axis=1))).tolist()
+        result = [flat[a:b] for a, b in zip([0, *ends], ends)]
+        for row in np.flatnonzero(((numbers < 0) & on_path).any(axis=1)):
+            steps = np.flatnonzero(on_path[row])
+            parts = [self.byte_ids[list(chr(codes[row, c]).encode())] if numbers[row, c] < 0 else numbers[row, c : c + 1] for c in steps]
+            result[row] = np.concatenate(parts).astype(np.int32).tobytes()
         return result
 
-    def with_spaces(self, count: int, ids: np.ndarray) -> bytes:
+    def with_spaces(self, count: int, ids: bytes) -> bytes:
         """Put the spaces before a word's first one in front; the first one joins them if no piece took it in."""
         if count <= 1:
-            return ids.tobytes()
-        if ids[0] == self.ids.get(SPACE):
-            return self.spaces(count) + ids[1:].tobytes()
-        return self.spaces(count - 1) + ids.tobytes()
+            return ids
+        if ids[:4] == self.spaces(1):
+            return self.spaces(count) + ids[4:]
+        return self.spaces(count - 1) + ids
 
     @lru_cache(maxsize=10_000)
     def spaces(self, count: int) -> bytes:

@@ -102,21 +102,25 @@ def where_equals(cells: DataFrame, cond: Cond, keep_missing: bool = True) -> Dat
     return view.filter(_holds(F.col("value"), cond.value, keep_missing))
 
 
-def _condition_view(cells: DataFrame, conds: Sequence[Cond]) -> tuple[DataFrame, list[str]]:
-    names = []
-    specs = []
+def _condition_names(conds: Sequence[Cond]) -> list[str]:
+    """The output column of each condition: its qualifier, after its family if several families have it."""
+    families: dict[str, set[str]] = {}
     for c in conds:
-        if c.qualifier not in names:
-            names.append(c.qualifier)
-            specs.append(ColumnSpec(c.family, c.qualifier, c.qualifier))
-    return row_view(cells, specs), names
+        families.setdefault(c.qualifier, set()).add(c.family)
+    return [c.qualifier if len(families[c.qualifier]) == 1 else f"{c.family}_{c.qualifier}" for c in conds]
+
+
+def _condition_view(cells: DataFrame, conds: Sequence[Cond]) -> tuple[DataFrame, list[str]]:
+    names = _condition_names(conds)
+    specs = {name: ColumnSpec(c.family, c.qualifier, name) for c, name in zip(conds, names)}
+    return row_view(cells, list(specs.values())), list(specs)
 
 
 def where_all(cells: DataFrame, conds: Sequence[Cond], keep_missing: bool = True) -> DataFrame:
     """Rows meeting every column equality; returns the key and the tested columns."""
     conds = _check(conds)
     view, names = _condition_view(cells, conds)
-    test = reduce(lambda a, b: a & b, [_holds(F.col(c.qualifier), c.value, keep_missing) for c in conds])
+    test = reduce(lambda a, b: a & b, [_holds(F.col(n), c.value, keep_missing) for c, n in zip(conds, _condition_names(conds))])
     return view.filter(test).select("row_key", *names)
 
 
@@ -124,7 +128,7 @@ def where_any(cells: DataFrame, conds: Sequence[Cond], keep_missing: bool = True
     """Rows meeting at least one column equality; returns the key and the tested columns."""
     conds = _check(conds)
     view, names = _condition_view(cells, conds)
-    test = reduce(lambda a, b: a | b, [_holds(F.col(c.qualifier), c.value, keep_missing) for c in conds])
+    test = reduce(lambda a, b: a | b, [_holds(F.col(n), c.value, keep_missing) for c, n in zip(conds, _condition_names(conds))])
     return view.filter(test).select("row_key", *names)
 
 
@@ -169,7 +173,7 @@ def page_scan(
     view, names = _condition_view(cells.filter(in_range), conds)
     test = reduce(
         lambda a, b: a & b,
-        [F.coalesce(F.lower(F.col(c.qualifier)).contains(c.value.lower()), F.lit(True)) for c in conds],
+        [F.coalesce(F.lower(F.col(n)).contains(c.value.lower()), F.lit(True)) for c, n in zip(conds, _condition_names(conds))],
     )
     return view.filter(test).orderBy("row_key").limit(size).select("row_key", *names)
 

@@ -13,25 +13,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import position_within_groups
 from kestrel.session import shared_dir
 
 
-# Largest forest (in nodes) numbered with one window per tree: even if a single tree held every
-# node, one task would sort at most this many small rows.  Larger forests use distributed sorts.
-WINDOW_NUMBERING_LIMIT = 2_000_000
-
-
 def _walk(
     nodes: DataFrame,
     node_col: str,
     parent_col: str,
     child_order: Sequence[str],
     checkpoint_every: int,
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     shared_dir(nodes.sparkSession)  # checkpoints need the shared folder set
     n = nodes.select(
         F.col(node_col).alias("node"),
@@ -43,9 +38,7 @@ def _walk(
     level = roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth"), F.array("key").alias("path"))
     level = level.persist()
     levels = []
-    total = 0
-    while (size := level.count()) > 0:
-        total += size
+    while not level.isEmpty():
         levels.append(level)
         parents = level.select(F.col("node").alias("parent"), "root", "depth", "path")
         deeper = n.join(parents, "parent").select(
@@ -55,11 +48,11 @@ def _walk(
         level = deeper.checkpoint(eager=True) if len(levels) % checkpoint_every == 0 else deeper.persist()
     if not levels:
         level.unpersist()
-        return level, 0
+        return level
     result = reduce(DataFrame.unionByName, levels).checkpoint(eager=True)
     for cached in levels + [level]:
         cached.unpersist()
-    return result, total
+    return result
 
 
 def tree_paths(
@@ -75,7 +68,26 @@ def tree_paths(
     array of sibling-order keys from the root down to the node, so sorting by
     path is pre-order and sorting by (depth, path) is level order.
     """
-    return _walk(nodes, node_col, parent_col, child_order, checkpoint_every)[0]
+    return _walk(nodes, node_col, parent_col, child_order, checkpoint_every)
+
+
+def tree_roots(nodes: DataFrame, node_col: str = "node_id", parent_col: str = "parent_id") -> DataFrame:
+    """(node, root) for every node below a root, in as many joins as the logarithm of the depth.
+
+    Every node points to its parent, a root to itself; each step points every node to where its
+    target points.  Nodes that lead into a cycle have no root and are left out.
+    """
+    shared_dir(nodes.sparkSession)
+    n = nodes.select(F.col(node_col).cast("bigint").alias("node"), F.col(parent_col).cast("bigint").alias("parent")).where("node is not null")
+    known = n.select(F.col("node").alias("parent"), F.col("node").alias("known")).distinct()
+    ups = n.join(known, "parent", "left").select("node", F.coalesce("known", "node").alias("up"), F.col("known").isNull().alias("done"))
+    ups = ups.checkpoint(eager=True)
+    for _ in range(ups.count().bit_length() + 1):
+        if ups.where("not done").isEmpty():
+            break
+        targets = ups.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("done").alias("next_done")).distinct()
+        ups = ups.join(targets, "up").select("node", F.col("next").alias("up"), F.col("next_done").alias("done")).checkpoint(eager=True)
+    return ups.where("done").select("node", F.col("up").alias("root"))
 
 
 def flatten_hierarchy(
@@ -88,21 +100,12 @@ def flatten_hierarchy(
 
     Positions are 1-based within each tree: level order (by depth, then the
     parents' order, then child order) and pre-order (node before its
-    children, first child first).  Forests up to ``WINDOW_NUMBERING_LIMIT``
-    nodes (counted during the walk) are numbered with one window per tree;
-    larger ones with distributed sorts, so one tree holding most nodes is
-    still spread over many tasks.
+    children, first child first).  They come from distributed sorts, so one
+    tree holding most nodes is still spread over many tasks.
     """
-    paths, total = _walk(nodes, node_col, parent_col, child_order, 8)
-    bfs_order, dfs_order = [F.asc("depth"), F.asc("path")], [F.asc("path")]
-    if total <= WINDOW_NUMBERING_LIMIT:
-        per_tree = Window.partitionBy("root")
-        both = paths.withColumn("bfs_pos", F.row_number().over(per_tree.orderBy(*bfs_order))).withColumn(
-            "dfs_pos", F.row_number().over(per_tree.orderBy(*dfs_order))
-        )
-    else:
-        bfs = position_within_groups(paths, ["root"], bfs_order, "bfs_pos")
-        both = position_within_groups(bfs, ["root"], dfs_order, "dfs_pos")
+    paths = tree_paths(nodes, node_col, parent_col, child_order)
+    bfs = position_within_groups(paths, ["root"], [F.asc("depth"), F.asc("path")], "bfs_pos")
+    both = position_within_groups(bfs, ["root"], [F.asc("path")], "dfs_pos")
     return both.select(
         F.col("node").alias(node_col), "root", F.col("depth").cast("int").alias("depth"),
         F.col("bfs_pos").cast("bigint").alias("bfs_pos"), F.col("dfs_pos").cast("bigint").alias("dfs_pos"),

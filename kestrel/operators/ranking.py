@@ -8,10 +8,10 @@ partitions, and each row's number is its index inside its sorted partition
 plus the row count of all earlier partitions (the only data gathered is one
 small row per partition, which is broadcast).
 
-The sort must be deterministic as a partitioning (it is: Spark's range
-partitioner samples with a fixed seed), so both passes over the sorted data
-agree; rows that tie on every sort key may take their consecutive numbers in
-any order.
+Sorting twice need not split the rows alike, so the sorted rows are stored
+once, with their partition and row ids, in the shared folder; they are counted
+and numbered from that copy.  Rows that tie on every sort key may take their
+consecutive numbers in any order.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ _RID = "__rid"
 
 
 def _tagged_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    shared_dir(df.sparkSession)
     return (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
 
 
@@ -42,20 +44,9 @@ def _partition_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
     return sizes.select(_PART, "__first", F.coalesce(earlier, F.lit(0)).cast("bigint").alias("__before"))
 
 
-def with_global_position(
-    df: DataFrame, order: Sequence[Column], name: str = "position", materialize: bool = False
-) -> DataFrame:
-    """Add ``name`` = 1..n in the given order, computed without a single-task window.
-
-    The sorted rows are read twice (to count each partition, then to number
-    it), so by default they are sorted twice.  ``materialize`` stores them
-    once instead, with a reliable checkpoint in the shared folder: one sort
-    plus a write, the better trade for large inputs that are consumed again.
-    """
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1..n in the given order, computed without a single-task window."""
     tagged = _tagged_sort(df, order)
-    if materialize:
-        shared_dir(df.sparkSession)
-        tagged = tagged.checkpoint(eager=True)
     offsets = _partition_offsets(tagged, F.lit(1))
     # One offsets row per shuffle partition: a size bounded by the partition count.
     return (

@@ -58,7 +58,7 @@ def segmentation_pattern(dictionary: Iterable[str]) -> str:
     """Regex whose leftmost-first matches are the longest-match segmentation tokens."""
     terms = sorted({t for t in dictionary if t}, key=lambda t: (-len(t), t))
     branches = [_quote(t) for t in terms] + [r"[^\s\p{IsHan}]+", r"\S"]
-    return "(?:" + "|".join(branches) + ")"
+    return "(?U)(?:" + "|".join(branches) + ")"
 
 
 def segment_terms(text: Column | str, dictionary: Iterable[str] = DEFAULT_TERMS) -> Column:
@@ -66,71 +66,12 @@ def segment_terms(text: Column | str, dictionary: Iterable[str] = DEFAULT_TERMS)
     return F.regexp_extract_all(_col(text), F.lit(segmentation_pattern(dictionary)), 0)
 
 
-# Dictionaries larger than this are matched with an Aho-Corasick automaton instead of one regex.
-AUTOMATON_MIN_TERMS = 2000
-
-# Whitespace as Java's \s sees it (the regex path's definition), for the automaton path.
-_JAVA_SPACE = " \t\n\x0b\f\r"
-
-
-def _automaton_tokens(dictionary: list[str], col: str):
-    """mapInPandas function: longest-match tokens of each line, one output row per token.
-
-    The automaton is built once per task from the (driver-provided) term
-    list; per line, all matches are found in one pass, the longest term per
-    start position is kept, and the line is cut left to right with the same
-    fallbacks as the regex path (a run of non-space non-Han characters, else
-    one character).
-    """
-
-    def run(batches):
-        import ahocorasick
-        import pandas as pd
-        import regex
-
-        automaton = ahocorasick.Automaton()
-        for term in dictionary:
-            automaton.add_word(term, len(term))
-        automaton.make_automaton()
-        fallback = regex.compile(r"[^" + regex.escape(_JAVA_SPACE) + r"\p{Han}]+|[^" + regex.escape(_JAVA_SPACE) + "]")
-        for batch in batches:
-            out = []
-            for text in batch[col]:
-                if text is None:
-                    continue
-                longest = {}
-                for end, length in automaton.iter(text):
-                    start = end - length + 1
-                    if length > longest.get(start, 0):
-                        longest[start] = length
-                i, n = 0, len(text)
-                while i < n:
-                    if i in longest:
-                        out.append(text[i : i + longest[i]])
-                        i += longest[i]
-                        continue
-                    m = fallback.match(text, i)
-                    if m is None:
-                        i += 1
-                        continue
-                    out.append(m.group(0))
-                    i = m.end()
-            yield pd.DataFrame({"term": pd.Series(out, dtype=object)})
-
-    return run
-
-
 def segmented_terms(lines: DataFrame, dictionary: Iterable[str] = DEFAULT_TERMS, col: str = "line") -> DataFrame:
     """One row (``term``) per token of every line, cut by longest dictionary match.
 
-    Small dictionaries use the single JVM regex; large ones an Aho-Corasick
-    automaton per task (Arrow batches through ``mapInPandas``), since a regex
-    alternation of thousands of terms backtracks through every branch.
+    White space of any script parts tokens and is never in one.
     """
-    terms = sorted({t for t in dictionary if t})
-    if len(terms) < AUTOMATON_MIN_TERMS:
-        return lines.select(F.explode(segment_terms(col, terms)).alias("term"))
-    return lines.select(col).mapInPandas(_automaton_tokens(terms, col), "term string")
+    return lines.select(F.explode(segment_terms(col, dictionary)).alias("term"))
 
 
 def term_counts(terms: DataFrame, name: str = "term") -> DataFrame:

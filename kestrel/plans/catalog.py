@@ -46,7 +46,8 @@ def kv_session(spark: SparkSession, lines: DataFrame, database: str, location: s
     rows = spark.sql(f"SELECT key, value FROM {name} WHERE key < 10 ORDER BY key")
     total = spark.table(name).count()
     copy = f"`{database}`.`{table}_below_ten`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {copy} USING parquet AS SELECT key, value FROM {name} WHERE key < 10")
+    spark.sql(f"DROP TABLE IF EXISTS {copy}")  # the copy of an earlier session
+    spark.sql(f"CREATE TABLE {copy} USING parquet AS SELECT key, value FROM {name} WHERE key < 10")
     databases = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
     tables = [r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()]
     return KvSession(rows, total, databases, tables, copy)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import base_name, split_trimmed, strict_double, strict_int, strict_long
-from kestrel.operators.hierarchy import flatten_hierarchy, tree_paths
+from kestrel.operators.hierarchy import flatten_hierarchy, tree_roots
 from kestrel.operators.relational import enrich, first_per_key
 from kestrel.sources.tables import read_table
 
@@ -113,13 +113,13 @@ def top_order_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_roots(tree: DataFrame) -> DataFrame:
     """node_id -> root node_id for every node of the category forest."""
-    return tree_paths(tree).select(F.col("node").alias("category_id"), F.col("root").alias("root_id"))
+    return tree_roots(tree).select(F.col("node").alias("category_id"), F.col("root").alias("root_id"))
 
 
 def sales_by_root_category(joined: DataFrame, roots: DataFrame) -> DataFrame:
     """Lines, quantity and exact revenue per top-level category (null root for unplaced lines)."""
     price = F.col("price").cast("decimal(18,2)")
-    placed = joined.join(roots.withColumn("category_id", F.col("category_id").cast("int")), "category_id", "left")
+    placed = joined.withColumn("category_id", F.col("category_id").cast("bigint")).join(roots, "category_id", "left")
     return placed.groupBy("root_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").cast("bigint").alias("quantity"),

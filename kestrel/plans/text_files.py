@@ -277,16 +277,10 @@ def average_scores(records: DataFrame, divisor: int | None = 3) -> DataFrame:
     return totals.select(
         "name",
         F.col("total").cast("bigint").alias("total"),
-        _truncated_division(F.col("total"), denominator).alias("average"),
+        F.call_function("div", F.col("total"), denominator).alias("average"),
     )
 
 
-def _truncated_division(numerator, denominator):
-    """Integer division rounding toward zero, for longs."""
-    q = F.abs(numerator) / F.abs(denominator)
-    return (F.signum(numerator) * F.signum(denominator) * F.floor(q)).cast("bigint")
-
-
 def subject_average_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's total over all subject files and that total integer-divided by three."""
     return average_scores(score_records(lines_under(_text_inputs(spark, tables_dir), CLASS)))

@@ -1,8 +1,8 @@
 """Streaming jobs over the product-rating topic: ingest with a ledger, windowed sums, SQL per batch.
 
-Redelivered copies share (topic, partition, offset) and their timestamp, so
-they are removed with ``dropDuplicatesWithinWatermark``: the state holds
-each message id only until the watermark passes it, not forever.
+Redelivered copies share (topic, partition, offset).  They are removed
+whenever they arrive, so the ids of all messages are kept, in RocksDB rather than
+on the heap.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from kestrel.plans.ratings import MESSAGE_ID, decode_ratings
 from kestrel.session import work_path
 from kestrel.sources.tables import stream_table
-from kestrel.streaming.runner import batch_folder, latest_per_key, overwrite_batch, read_batches, run_until_caught_up
+from kestrel.streaming.runner import add_up_batches, batch_folder, read_batches, run_until_caught_up
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "event_time", "sku_id", "rating"]
 
 
-def unique_message_stream(records: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Messages once each; copies must arrive within ``lateness`` of the newest record time."""
-    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
+def unique_message_stream(records: DataFrame) -> DataFrame:
+    """Messages once each, in any order of arrival."""
+    return records.dropDuplicates(MESSAGE_ID)
 
 
-def decoded_stream(records: DataFrame, lateness: str = "3 hours") -> DataFrame:
+def decoded_stream(records: DataFrame) -> DataFrame:
     """Unique messages decoded; the raw value is kept as ``raw_value`` for the quarantine."""
-    unique = unique_message_stream(records, lateness).withColumn("raw_value", F.col("value"))
+    unique = unique_message_stream(records).withColumn("raw_value", F.col("value"))
     return decode_ratings(unique, keep=("raw_value",))
 
 
@@ -47,9 +47,9 @@ def ingest_writer(base: str):
     return write
 
 
-def ingest(records: DataFrame, base: str, lateness: str = "3 hours") -> None:
+def ingest(records: DataFrame, base: str) -> None:
     """Run the resumable ingest of a rating stream into ``base`` (table, quarantine, ledger, checkpoint)."""
-    run_until_caught_up(decoded_stream(records, lateness), ingest_writer(base), f"{base}/checkpoint", "append")
+    run_until_caught_up(decoded_stream(records), ingest_writer(base), f"{base}/checkpoint", "append", rocksdb=True)
 
 
 def ingested_table(spark: SparkSession, base: str) -> DataFrame:
@@ -70,17 +70,12 @@ def rating_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_table(spark, base)
 
 
-def window_rating_sums(decoded: DataFrame, length: str = "40 seconds", slide: str = "20 seconds",
-                       watermark: str | None = None) -> DataFrame:
+def window_rating_sums(decoded: DataFrame, length: str = "40 seconds", slide: str = "20 seconds") -> DataFrame:
     """Count and sum of ratings per sliding record-time window, over all products.
 
-    ``watermark`` is only needed when the input has none yet; after the
-    de-duplication step the record-time watermark is already defined.
     Messages without a rating are skipped inside the aggregates (``sum``
     ignores nulls), not by a filter, which would repeat the JSON parse.
     """
-    if watermark is not None:
-        decoded = decoded.withWatermark("event_time", watermark)
     sums = (
         decoded.groupBy(F.window("event_time", length, slide))
         .agg(F.count("rating").alias("n_ratings"), F.sum("rating").cast("bigint").alias("rating_sum"))
@@ -93,11 +88,7 @@ def window_rating_sums(decoded: DataFrame, length: str = "40 seconds", slide: st
 def sliding_rating_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum and count of ratings over 40-second windows sliding every 20 seconds."""
     decoded = decode_ratings(unique_message_stream(stream_table(spark, tables_dir, "rating_stream")))
-    sums = window_rating_sums(decoded)
-    base = work_path(spark, "rating-sums")
-    run_until_caught_up(sums, overwrite_batch(f"{base}/updates"), f"{base}/checkpoint", "update")
-    return latest_per_key(read_batches(spark, f"{base}/updates"), ["window_start", "window_end"],
-                          ["n_ratings", "rating_sum"]).select("window_start", "window_end", "n_ratings", "rating_sum")
+    return add_up_batches(decoded, window_rating_sums, ["window_start", "window_end"], work_path(spark, "rating-sums"), rocksdb=True)
 
 
 # Default per-batch report: valid ratings per product in the batch.
@@ -122,7 +113,7 @@ def rating_sql_per_batch(spark: SparkSession, tables_dir: str, query: str = BATC
     decoded = decode_ratings(unique_message_stream(stream_table(spark, tables_dir, "rating_stream")))
     base = work_path(spark, "rating-sql")
     run_until_caught_up(decoded.drop("is_object"), sql_writer(query, "ratings", f"{base}/results"),
-                        f"{base}/checkpoint", "append")
+                        f"{base}/checkpoint", "append", rocksdb=True)
     return read_batches(spark, f"{base}/results")
 
 

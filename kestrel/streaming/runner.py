@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.relational import first_per_key
 
@@ -43,7 +44,7 @@ def _default_state_partitions(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_until_caught_up(
+def start_stream(
     stream: DataFrame,
     writer: BatchWriter,
     checkpoint: str,
@@ -51,12 +52,12 @@ def run_until_caught_up(
     name: str | None = None,
     state_partitions: int | None = None,
     rocksdb: bool = False,
-) -> None:
-    """Process everything available now in micro-batches, then stop (raises if the query failed).
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that runs a micro-batch ``every`` so often, or without it on everything available now.
 
     A later call with the same checkpoint continues from the stored offsets
-    and state; for a live source, start the same plan with a processing-time
-    trigger instead.
+    and state.
 
     Stateful operators keep one state store per shuffle partition, and
     streams get no adaptive coalescing, so the count is chosen here rather
@@ -77,7 +78,7 @@ def run_until_caught_up(
     if rocksdb:
         spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
-        query = w.trigger(availableNow=True).start()
+        return (w.trigger(processingTime=every) if every else w.trigger(availableNow=True)).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
         if rocksdb:
@@ -85,11 +86,38 @@ def run_until_caught_up(
                 spark.conf.unset(_STATE_STORE)
             else:
                 spark.conf.set(_STATE_STORE, previous_store)
+
+
+def run_until_caught_up(stream: DataFrame, writer: BatchWriter, checkpoint: str, output_mode: str = "update", **options) -> None:
+    """Process everything available now in micro-batches, then stop (raises if the query failed).
+
+    ``options`` are those of ``start_stream``.
+    """
+    query = start_stream(stream, writer, checkpoint, output_mode, **options)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def add_up_batches(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], keys: Sequence[str], base: str, rocksdb: bool = False
+) -> DataFrame:
+    """Totals per key over a whole stream, however late or out of order its rows arrive.
+
+    Each micro-batch is summarised by itself and stored under its batch id; the
+    summaries' other columns are added up on reading.  No state expires, and a
+    retried batch replaces its own summary.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(batch_folder(f"{base}/summaries", batch_id))
+
+    run_until_caught_up(stream, write, f"{base}/checkpoint", "append", rocksdb=rocksdb)
+    stored = read_batches(stream.sparkSession, f"{base}/summaries")
+    values = [c for c in stored.columns if c not in (*keys, "batch_id")]
+    return stored.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in values))
+
+
 def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
     """Everything the writer stored, with its ``batch_id`` column."""
     reader = spark.read

@@ -3,8 +3,9 @@
 Each job is a transformation of a streaming DataFrame (usable with any
 source: a file replay, Kafka, ...), plus a function that replays the stored
 table as a stream to completion and returns the final result.  Windows are
-aligned to the epoch; the watermark bounds the state kept for windows and
-decides how late a row may be and still count.
+aligned to the epoch.  The replays count every row however late it arrives:
+each micro-batch is counted by itself and the counts are added up on reading.
+A live query with state in append mode needs a watermark, which its caller sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ from kestrel.operators.text import single_space_tokens
 from kestrel.plans.searches import search_term
 from kestrel.session import work_path
 from kestrel.sources.tables import stream_table
-from kestrel.streaming.runner import latest_per_key, overwrite_batch, read_batches, run_until_caught_up
+from kestrel.streaming.runner import add_up_batches, latest_per_key, overwrite_batch, read_batches, run_until_caught_up
+
+
+def _late_until(rows: DataFrame, time: str, watermark: str | None) -> DataFrame:
+    return rows.withWatermark(time, watermark) if watermark else rows
 
 
 def _windowed(df: DataFrame) -> DataFrame:
@@ -27,11 +32,11 @@ def _windowed(df: DataFrame) -> DataFrame:
     )
 
 
-def word_counts_per_window(searches: DataFrame, every: str = "5 seconds", watermark: str = "1 minute") -> DataFrame:
+def word_counts_per_window(searches: DataFrame, every: str = "5 seconds", watermark: str | None = None) -> DataFrame:
     """Single-space word counts per tumbling arrival-time window; nothing carries over."""
     words = searches.select("ingest_ts", F.explode(single_space_tokens("line")).alias("word"))
     counts = (
-        words.withWatermark("ingest_ts", watermark)
+        _late_until(words, "ingest_ts", watermark)
         .groupBy(F.window("ingest_ts", every), "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -44,30 +49,29 @@ def message_counts(searches: DataFrame) -> DataFrame:
 
 
 def sliding_term_counts_stream(
-    searches: DataFrame, length: str = "60 seconds", slide: str = "10 seconds", watermark: str = "5 minutes"
+    searches: DataFrame, length: str = "60 seconds", slide: str = "10 seconds", watermark: str | None = None
 ) -> DataFrame:
     """Counts per search term over sliding arrival-time windows."""
     terms = searches.select("ingest_ts", search_term("line").alias("term")).filter(F.col("term").isNotNull())
     counts = (
-        terms.withWatermark("ingest_ts", watermark)
+        _late_until(terms, "ingest_ts", watermark)
         .groupBy(F.window("ingest_ts", length, slide), "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return _windowed(counts)
 
 
-def hourly_term_counts_by_sent_time(searches: DataFrame, watermark: str = "3 hours") -> DataFrame:
+def hourly_term_counts_by_sent_time(searches: DataFrame, watermark: str | None = None) -> DataFrame:
     """Counts per term in one-hour windows of the time requests were sent.
 
     Requests arriving late, or stamped ahead of their arrival, still count in
-    their own hour as long as they are within ``watermark`` of the newest
-    sent time seen.
+    their own hour.
     """
     terms = searches.select("client_ts", search_term("line").alias("term")).filter(
         F.col("term").isNotNull() & F.col("client_ts").isNotNull()
     )
     counts = (
-        terms.withWatermark("client_ts", watermark)
+        _late_until(terms, "client_ts", watermark)
         .groupBy(F.window("client_ts", "1 hour"), "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -90,8 +94,8 @@ def _search_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window of the search stream."""
-    counts = word_counts_per_window(_search_stream(spark, tables_dir))
-    return run_counts(spark, counts, ["window_start", "window_end", "word"], "stream-word-count")
+    keys = ["window_start", "window_end", "word"]
+    return add_up_batches(_search_stream(spark, tables_dir), word_counts_per_window, keys, work_path(spark, "stream-word-count"))
 
 
 def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,14 +107,14 @@ def running_message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search counts per term over 60-second windows sliding every 10 seconds."""
-    counts = sliding_term_counts_stream(_search_stream(spark, tables_dir))
-    return run_counts(spark, counts, ["window_start", "window_end", "term"], "sliding-terms")
+    keys = ["window_start", "window_end", "term"]
+    return add_up_batches(_search_stream(spark, tables_dir), sliding_term_counts_stream, keys, work_path(spark, "sliding-terms"))
 
 
 def event_time_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly search counts per term by sent time."""
-    counts = hourly_term_counts_by_sent_time(_search_stream(spark, tables_dir))
-    return run_counts(spark, counts, ["window_start", "window_end", "term"], "event-time-terms")
+    keys = ["window_start", "window_end", "term"]
+    return add_up_batches(_search_stream(spark, tables_dir), hourly_term_counts_by_sent_time, keys, work_path(spark, "event-time-terms"))
 
 
 def top_terms_per_window(counts: DataFrame, k: int = 3) -> DataFrame:

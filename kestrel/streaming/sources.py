@@ -22,14 +22,18 @@ def read_kafka(
     topics: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
-    """String messages of Kafka topics; offsets are tracked in the query's checkpoint, not committed."""
+    """String messages of Kafka topics; offsets are tracked in the query's checkpoint, not committed.
+
+    The stream fails if offsets it has yet to read are gone, unless told to go on without them.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

@@ -51,10 +51,16 @@ def test_top_k_variants(spark):
     assert len(got) == 2 * len({r[1] for r in rows})
 
 
-def test_materialized_positions_equal_recomputed(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, "id int, g string, v int").repartition(9)
-    order = [F.asc("g"), F.desc("v"), F.asc("id")]
-    plain = sorted((r.id, r.position) for r in with_global_position(df, order).collect())
-    stored = sorted((r.id, r.position) for r in with_global_position(df, order, materialize=True).collect())
-    assert plain == stored
+def test_no_row_is_lost_or_numbered_twice_at_size(spark):
+    # Enough rows that the sort samples its keys; the wide column is read after numbering.
+    df = spark.range(1_500_000).select(
+        "id", (F.xxhash64("id") % 7).alias("g"), (F.xxhash64("id", F.lit(1)) % 1000).alias("v"), F.repeat(F.lit("x"), 20).alias("wide")
+    )
+    ranked = position_within_groups(df, ["g"], [F.asc("v"), F.asc("id")], "pos")
+    sizes = {r.g: r.n for r in df.groupBy("g").agg(F.count("*").alias("n")).collect()}
+    found = ranked.groupBy("g").agg(
+        F.count("wide").alias("n"), F.countDistinct("pos").alias("places"), F.min("pos").alias("first"), F.max("pos").alias("last"),
+        F.corr("pos", "v").alias("order"),
+    ).collect()
+    assert {r.g: (r.n, r.places, r.first, r.last) for r in found} == {g: (n, n, 1, n) for g, n in sizes.items()}
+    assert all(r.order > 0.999 for r in found)

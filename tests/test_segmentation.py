@@ -1,45 +1,35 @@
-"""The automaton segmenter for large dictionaries cuts exactly like the regex segmenter."""
+"""Dictionary segmentation: longest match first, white space of any kind outside of tokens."""
 
 from __future__ import annotations
 
-import os
 import random
 
+import regex
 from pyspark.sql import functions as F
 
 from kestrel.operators import text as T
 
 
-def _regex_counts(lines, dictionary):
-    return sorted(
-        (r.term, r.n)
-        for r in T.term_counts(lines.select(F.explode(T.segment_terms("line", dictionary)).alias("term"))).collect()
-    )
-
-
-def _automaton_counts(lines, dictionary):
-    terms = sorted(set(dictionary))
-    tokens = lines.select("line").mapInPandas(T._automaton_tokens(terms, "line"), "term string")
-    return sorted((r.term, r.n) for r in T.term_counts(tokens).collect())
-
-
-def test_paths_agree_on_prose(spark, sf_small):
-    lines = spark.read.parquet(os.path.join(sf_small, "text_inputs.parquet")).filter(
-        F.col("file_name").startswith("input/prose/")
-    )
-    assert _automaton_counts(lines, T.DEFAULT_TERMS) == _regex_counts(lines, T.DEFAULT_TERMS)
-
-
-def test_paths_agree_with_a_large_dictionary(spark):
-    rng = random.Random(3)
-    chars = "数据分析平台实时计算流式处理离线仓库用户画像推荐系统日志清洗学习框架集群调度"
-    # Made-up dictionary of 3000 short terms, some overlapping, plus mixed-script text with odd spacing.
-    dictionary = sorted({"".join(rng.choice(chars) for _ in range(rng.randint(2, 5))) for _ in range(4000)})[:3000]
-    dictionary += ["AI平台", "x"]
-    texts = ["".join(rng.choice(chars + " ab，。\t") for _ in range(rng.randint(0, 60))) for _ in range(300)]
-    texts += ["AI平台数据", "  ", "", "ab　数据"]
-    lines = spark.createDataFrame([(t,) for t in texts], "line string")
-    assert len(set(dictionary)) >= T.AUTOMATON_MIN_TERMS
-    assert _automaton_counts(lines, dictionary) == _regex_counts(lines, dictionary)
-    via_choice = sorted((r.term, r.n) for r in T.term_counts(T.segmented_terms(lines, dictionary)).collect())
-    assert via_choice == _regex_counts(lines, dictionary)
+def _tokens(line, terms):
+    """Cut from the left: the longest term, else a run without Chinese characters or white space, else one character."""
+    out, at = [], 0
+    while at < len(line):
+        term = max((t for t in terms if line.startswith(t, at)), key=len, default=None)
+        token = term or (m[0] if (m := regex.compile(r"[^\s\p{Han}]+|\S").match(line, at)) else None)
+        if token:
+            out.append(token)
+        at += len(token or " ")
+    return out
+
+
+def test_segmentation_matches_plain_definition(spark):
+    pick = random.Random(3)
+    letters = "数据分析平台实时计算流式处理"
+    # A made-up dictionary of short terms, some overlapping, and mixed text with odd spacing.
+    terms = sorted({"".join(pick.choices(letters, k=pick.randint(2, 5))) for _ in range(3000)}) + ["AI平台", "x"]
+    lines = ["".join(pick.choices(letters + " ab，。\t\u3000\u00a0\u2003", k=pick.randint(0, 60))) for _ in range(300)]
+    lines += ["数据\u3000abc\u3000平台", "AI平台数据", "  ", ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = df.select("line", T.segment_terms("line", terms).alias("tokens")).collect()
+    assert [r.tokens for r in found] == [_tokens(r.line, terms) for r in found]
+    assert df.select(F.explode(T.segment_terms("line", terms)).alias("t")).count() == T.segmented_terms(df, terms).count()

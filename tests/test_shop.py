@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from kestrel.operators import hierarchy
 from kestrel.plans import shop
 from tests.compare import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
@@ -41,13 +42,13 @@ def test_order_revenue_per_day(spark, data_root, folder):
     )
 
 
-def test_forest_numbering_paths_agree(spark, sf_small, monkeypatch):
-    from kestrel.operators import hierarchy
-
-    tree = spark.read.parquet(os.path.join(sf_small, "category_tree.parquet"))
-    small = spark_rows(hierarchy.flatten_hierarchy(tree))
-    monkeypatch.setattr(hierarchy, "WINDOW_NUMBERING_LIMIT", 0)
-    assert spark_rows(hierarchy.flatten_hierarchy(tree)) == small
+def test_roots_of_deep_chains_and_large_ids(spark):
+    # A made-up chain of 5,000 nodes with ids above 2^31, a lone node, a lost parent and a cycle.
+    base = 3_000_000_000
+    rows = [(base, None)] + [(base + i, base + i - 1) for i in range(1, 5000)] + [(1, None), (2, 77), (3, 4), (4, 3), (5, 3)]
+    nodes = spark.createDataFrame(rows, "node_id long, parent_id long")
+    found = {r.node: r.root for r in hierarchy.tree_roots(nodes).collect()}
+    assert found == {base + i: base for i in range(5000)} | {1: 1, 2: 2}
 
 
 def test_deep_chain_walks_every_level(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import ratings as batch_ratings
 from kestrel.streaming import ratings, searches
-from kestrel.streaming.runner import latest_per_key, overwrite_batch, read_batches, run_until_caught_up
+from kestrel.streaming.runner import add_up_batches, latest_per_key, overwrite_batch, read_batches, run_until_caught_up
 from tests.compare import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
@@ -119,3 +119,46 @@ def test_closed_windows_written_once(spark, scratch_dir):
     assert len(keys) == len(set(keys))
     first = sorted((r.rank, r.term, r.n) for r in written if r.window_start.minute == 0 and r.window_start.second == 0)
     assert first == [(1, "a", 2), (2, "b", 1)]
+
+
+@pytest.mark.parametrize("order", ["offset", "timestamp", "-timestamp"])
+def test_every_rating_counts_in_any_order(spark, sf_small, scratch_dir, order):
+    records = spark.read.parquet(os.path.join(sf_small, "rating_stream.parquet"))
+    keys = [F.desc(order[1:]) if order[0] == "-" else F.asc(order)]
+    source, base = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "job")
+    ordered = records.orderBy("partition", *keys) if order == "offset" else records.orderBy(*keys)
+    rows = ordered.toArrow()
+    size = -(-rows.num_rows // 4)
+    schema = records.schema
+
+    def stream(folder):
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+        return reader.parquet(folder)
+
+    for part in range(4):
+        spark.createDataFrame(rows.slice(part * size, size), schema).coalesce(1).write.parquet(f"{source}/{part}")
+        if part in (1, 3):  # a stop between files
+            ratings.ingest(stream(source), base)
+    # copies that arrive in a later batch
+    records.limit(50).coalesce(1).write.parquet(f"{source}/again")
+    ratings.ingest(stream(source), base)
+    found = ratings.ingested_table(spark, base)
+    expected = records.select("topic", "partition", "offset").distinct()
+    assert found.count() == expected.count()
+    assert found.select("topic", "partition", "offset").exceptAll(expected).isEmpty()
+
+
+def test_late_searches_count_in_their_window(spark, sf_small, scratch_dir):
+    searched = spark.read.parquet(os.path.join(sf_small, "search_stream.parquet"))
+    first, last = searched.agg(F.min("event_id"), F.max("event_id")).first()
+    step = (last - first) // 4 + 1
+    for at, part in enumerate((3, 0, 2, 1)):  # quarters of the arrivals, the newest first
+        quarter = searched.where(F.floor((F.col("event_id") - first) / step) == part)
+        quarter.coalesce(1).write.parquet(f"{scratch_dir}/source/{at}")
+    reader = spark.readStream.schema(searched.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    for count, keys in (
+        (searches.word_counts_per_window, ["window_start", "window_end", "word"]),
+        (searches.hourly_term_counts_by_sent_time, ["window_start", "window_end", "term"]),
+    ):
+        found = add_up_batches(reader.parquet(f"{scratch_dir}/source"), count, keys, f"{scratch_dir}/{count.__name__}")
+        assert sorted(map(tuple, found.select(*keys, "n").collect()), key=str) == sorted(map(tuple, count(searched).select(*keys, "n").collect()), key=str)

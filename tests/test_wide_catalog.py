@@ -86,3 +86,13 @@ def test_kv_session_creates_once_and_reports(spark, sf_small, scratch_dir):
     assert second.tables.count("src") == 1 and "kv_test_db" in second.databases
     keys = [r.key for r in first.rows.collect()]
     assert keys == sorted(keys) and all(k < 10 for k in keys)
+
+
+def test_one_qualifier_in_two_families(spark):
+    rows = [("r1", "info", "name", "a", 1), ("r1", "stat", "name", "b", 1), ("r2", "info", "name", "b", 1), ("r2", "stat", "name", "a", 1)]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long")
+    both = [C.Cond("info", "name", "a"), C.Cond("stat", "name", "b")]
+    assert [tuple(r) for r in C.where_all(cells, both).collect()] == [("r1", "a", "b")]
+    assert C.where_all(cells, both).columns == ["row_key", "info_name", "stat_name"]
+    assert [r.row_key for r in C.where_any(cells, both).collect()] == ["r1"]
+    assert [r.row_key for r in C.page_scan(cells, both).collect()] == ["r1"]

@@ -36,6 +36,12 @@ BATCH_JOBS = [
 ARROW_JOBS = {"approx_top_search_terms"}
 
 
+@pytest.fixture(autouse=True)
+def whole_plans(spark, monkeypatch):
+    """Keep what is normally stored on the way in the plan, so that its scans and sorts are checked too."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self, eager=True: self)
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

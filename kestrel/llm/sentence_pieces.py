@@ -28,7 +28,8 @@ from kestrel.llm.text_arrays import KnownHashes, mix
 from kestrel.sources.tables import read_table
 
 SPACE = "▁"
-REMEMBERED_WORDS = 1_500_000
+#: Encoded words that a worker keeps, about 400 MB; when full it starts over.
+REMEMBERED_WORDS = 2_000_000
 BATCH_WORDS = 4_096
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _STEP = np.uint64(0x100000001B3)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.classify import accuracy, keyword_class_stats, labelled, score, train
-from kestrel.session import work_path
-from kestrel.sources.tables import read_table
+from kestrel.session import shared_dir
+from kestrel.sources.tables import is_directory, read_table
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sms_messages")
 
 
+def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model of a folder of tables is kept unless a path is given."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/kestrel/spam-models/{name}"
+
+
 def train_and_save(spark: SparkSession, tables_dir: str, model_path: str) -> PipelineModel:
     """Fit the spam pipeline on every labelled message and save it to ``model_path``."""
     return train(labelled(_messages(spark, tables_dir)), model_path)
@@ -22,15 +30,16 @@ def train_and_save(spark: SparkSession, tables_dir: str, model_path: str) -> Pip
 
 def spam_model_training(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train, save, and report each labelled message's class and the saved model's prediction."""
-    saved = train_and_save(spark, tables_dir, model_path or work_path(spark, "spam-model"))
+    saved = train_and_save(spark, tables_dir, model_path or saved_model_path(spark, tables_dir))
     return score(saved, labelled(_messages(spark, tables_dir))).select("msg_id", "label", "prediction")
 
 
 def spam_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every message (labelled or not) with the saved model; trains one first when no path is given."""
+    """Score every message (labelled or not) with the model that training saved; without one, it is trained first."""
     if model_path is None:
-        model_path = work_path(spark, "spam-model")
-        train_and_save(spark, tables_dir, model_path)
+        model_path = saved_model_path(spark, tables_dir)
+        if not is_directory(spark, model_path):
+            train_and_save(spark, tables_dir, model_path)
     model = PipelineModel.load(model_path)
     return score(model, _messages(spark, tables_dir).select("msg_id", "content")).select(
         "msg_id", "content", "prediction"

@@ -45,3 +45,9 @@ def test_keyword_stats_match_sql(spark, data_root):
             spark_rows(spam.keyword_spam_stats(spark, tables)),
             duckdb_rows(duckdb_connection(tables), spam.KEYWORD_SPAM_STATS_SQL),
         )
+
+
+def test_scoring_uses_the_saved_model(spark, sf_tiny, monkeypatch):
+    spam.spam_model_training(spark, sf_tiny).count()
+    monkeypatch.setattr(spam, "train_and_save", None)  # a second training would fail
+    assert spam.spam_scoring(spark, sf_tiny).count() > 0

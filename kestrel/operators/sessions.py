@@ -1,88 +1,59 @@
-"""Sessions of timed events per key (a new session after an idle gap), without a per-key window.
-
-The usual ``lag(ts) over (partition by key order by ts)`` puts every event of
-a key into one task, so a client making a tenth of all requests would be
-handled by one task.  Here:
-
-1. events are numbered 1..n in (key, time) order by a range-partitioned sort
-   (:func:`with_global_position`), which splits a hot key over many tasks;
-2. each event meets its predecessor through an equi-join on ``position - 1``
-   (unique keys, so the join cannot be skewed) and is flagged as a session
-   start when the key changes or the gap exceeds the limit;
-3. session numbers are a prefix sum of the flags, computed in fixed blocks
-   of consecutive positions (a window inside each block, plus each block's
-   offset from a distributed prefix count), so no task holds more than one
-   block.
-
-Session ids come out global and consecutive, and a key's sessions are
-contiguous, so the session number within a key is its id minus the key's
-first id.
+"""Sessions of timed events per key: a new session begins after an idle gap.
+
+Time is cut into blocks as long as the gap.  Two neighbouring events of one block are
+always closer than the gap, so a block never holds a session break, and events
+only need to be aggregated per key and block, which Spark combines map-side.  The
+breaks are then found between blocks.  A key has at most one row per block,
+however many events it has, so the window over a key's blocks is
+bounded by the time that the events span.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.ranking import exclusive_prefix_count, with_global_position
-from kestrel.session import shared_dir
+
+def with_time_block(events: DataFrame, ts: str, gap_seconds: int = 1800) -> DataFrame:
+    """``events`` with ``block``: the start, in microseconds, of the gap-long stretch of time that holds ``ts``."""
+    micros = F.unix_micros(ts)
+    return events.withColumn("block", micros - F.pmod(micros, F.lit(gap_seconds * 1_000_000)))
 
 
-def session_ids(
+def session_blocks(
     events: DataFrame,
     key: str,
     ts: str,
-    tiebreak: str,
     gap_seconds: int = 1800,
-    block: int = 1_000_000,
+    break_at_gap: bool = False,
+    facts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """``events`` with ``session_id``: a global, consecutive session number (1-based)."""
-    # Numbered events feed both sides of the predecessor join: sort them once and store them.
-    numbered = with_global_position(events, [F.asc(key), F.asc(ts), F.asc(tiebreak)], "__pos")
-    previous = numbered.select(
-        (F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__prev_key"), F.col(ts).alias("__prev_ts")
-    )
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev_ts"))
-    flagged = numbered.join(previous, "__pos", "left").withColumn(
-        "__start",
-        F.when(
-            F.col("__prev_key").isNull() | (F.col("__prev_key") != F.col(key)) | (gap > F.lit(gap_seconds * 1_000_000)),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
-    ).withColumn("__block", F.floor((F.col("__pos") - 1) / F.lit(block)))
-    # Both the block totals and the per-block windows read the flagged events: store them once
-    # (a reliable checkpoint in the shared folder) instead of sorting and joining twice.
-    shared_dir(events.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
-    block_starts = flagged.groupBy("__block").agg(F.sum("__start").alias("__n"))
-    offsets = exclusive_prefix_count(block_starts, [F.asc("__block")], "__n", "__offset").drop("__n")
-    within = F.sum("__start").over(
-        Window.partitionBy("__block").orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """One row per key and block: key, block, session_no (1-based per key, in time order), first_at, last_at, events.
+
+    ``events`` must carry the ``block`` of :func:`with_time_block` for the same gap.  A pause longer
+    than the gap starts a session; with ``break_at_gap`` a pause of exactly the gap does too.
+    ``facts`` are further aggregates over the block's events.
+    """
+    blocks = events.groupBy(key, "block").agg(
+        F.min(ts).alias("first_at"), F.max(ts).alias("last_at"), F.count(F.lit(1)).alias("events"),
+        *(agg.alias(name) for name, agg in (facts or {}).items()),
     )
-    with_ids = flagged.withColumn("__within", within).join(offsets, "__block")
-    return with_ids.withColumn("session_id", F.col("__offset") + F.col("__within")).drop(
-        "__pos", "__prev_key", "__prev_ts", "__start", "__block", "__within", "__offset"
+    in_time = Window.partitionBy(key).orderBy("block")
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
+    gap = F.lit(gap_seconds * 1_000_000)
+    starts = pause.isNull() | (pause >= gap if break_at_gap else pause > gap)
+    return blocks.withColumn("__starts", starts.cast("bigint")).withColumn(
+        "session_no", F.sum("__starts").over(in_time)
+    ).drop("__starts")
+
+
+def session_summary(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session: key, session_no, session_start, session_end, requests and duration_seconds."""
+    blocks = session_blocks(with_time_block(events, ts, gap_seconds), key, ts, gap_seconds)
+    sessions = blocks.groupBy(key, "session_no").agg(
+        F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"), F.sum("events").alias("requests")
     )
-
-
-def session_summary(sessioned: DataFrame, key: str, ts: str) -> DataFrame:
-    """One row per session: key, session_no within the key (1-based, in time order), start, end,
-    number of events and duration in seconds.  All aggregates combine map-side."""
-    sessions = sessioned.groupBy("session_id").agg(
-        F.min(key).alias(key),
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-    )
-    first = sessions.groupBy(key).agg(F.min("session_id").alias("__first"))
-    return sessions.join(first, key).select(
-        key,
-        (F.col("session_id") - F.col("__first") + 1).alias("session_no"),
-        "session_start",
-        "session_end",
-        "requests",
-        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000))
-        .cast("double")
-        .alias("duration_seconds"),
-    )
-
+    micros = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return sessions.withColumn("duration_seconds", (micros / F.lit(1_000_000)).cast("double"))

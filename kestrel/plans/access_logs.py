@@ -25,7 +25,7 @@ from kestrel.functions.access_log import (
 )
 from kestrel.functions.timezones import utc_wall_clock
 from kestrel.operators.ranking import top_k, top_k_per_group
-from kestrel.operators.sessions import session_ids, session_summary
+from kestrel.operators.sessions import session_blocks, session_summary, with_time_block
 from kestrel.sources.tables import read_table
 
 
@@ -223,12 +223,10 @@ def _session_events(lines: DataFrame) -> DataFrame:
 def client_sessions_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Browsing sessions per client: a new session after ``gap_seconds`` without a request.
 
-    Events are lines with a client and a logged time; ties in time are
-    ordered by line id.  A client making a tenth of all requests is still
-    split over many tasks (see :mod:`kestrel.operators.sessions`).
+    Events are lines with a client and a logged time.  The events of a client making a
+    tenth of all requests are combined map-side (see :mod:`kestrel.operators.sessions`).
     """
-    events = _session_events(lines).drop("request")
-    return session_summary(session_ids(events, "client", "ts", "line_id", gap_seconds), "client", "ts")
+    return session_summary(_session_events(lines).select("client", "ts"), "client", "ts", gap_seconds)
 
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,24 +254,18 @@ def session_pages_from_lines(lines: DataFrame, gap_seconds: int = 1800) -> DataF
     """Per client session: distinct requested pages, and the first and last page requested.
 
     Lines without a request still belong to their session (they can start
-    or extend it) but name no page.  Entry and exit pages are ``min_by`` /
-    ``max_by`` on (time, line id) and the distinct count is Spark's two-phase
-    distinct aggregation, so a long session is combined map-side.
+    or extend it) but name no page.  Each page is first reduced to its earliest and
+    latest request per client and stretch of time; sessions are put together from those.
     """
-    sessioned = session_ids(_session_events(lines), "client", "ts", "line_id", gap_seconds)
+    events = with_time_block(_session_events(lines), "ts", gap_seconds)
+    blocks = session_blocks(events, "client", "ts", gap_seconds).select("client", "block", "session_no")
     order = F.struct("ts", "line_id")
-    pages = sessioned.filter(F.col("request").isNotNull()).groupBy("session_id").agg(
+    requested = events.groupBy("client", "block", "request").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    named = F.col("request").isNotNull()
+    return requested.join(blocks, ["client", "block"]).groupBy("client", "session_no").agg(
         F.count_distinct("request").alias("pages"),
-        F.min_by("request", order).alias("entry_page"),
-        F.max_by("request", order).alias("exit_page"),
-    )
-    sessions = sessioned.groupBy("session_id").agg(F.min("client").alias("client"))
-    first = sessions.groupBy("client").agg(F.min("session_id").alias("__first"))
-    numbered = sessions.join(first, "client").select(
-        "client", "session_id", (F.col("session_id") - F.col("__first") + 1).alias("session_no")
-    )
-    return numbered.join(pages, "session_id", "left").select(
-        "client", "session_no", F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"), "entry_page", "exit_page"
+        F.min_by("request", F.when(named, F.col("first"))).alias("entry_page"),
+        F.max_by("request", F.when(named, F.col("last"))).alias("exit_page"),
     )
 
 

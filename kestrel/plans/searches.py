@@ -8,8 +8,8 @@ the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,40 +175,21 @@ FROM search_stream
 # ----------------------------------------------------------------------------- frequent terms
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary: at most ``capacity`` counters, each an undercount by at
-    most (rows seen) / (capacity + 1).  Batch counts are merged in and the summary is cut back
-    by subtracting the (capacity+1)-th largest counter, as in mergeable summaries."""
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counters = counters.add(batch["term"].value_counts(), fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"term": counters.index.astype(object), "n": counters.values.astype("int64")})
-        out["rows"] = 0
-        yield pd.concat([out, pd.DataFrame({"term": [None], "n": [0], "rows": [rows]})], ignore_index=True)
-
-    return summarize
-
-
-def frequent_terms(terms: DataFrame, support: float = 0.0075, capacity: int = 2000) -> DataFrame:
+def frequent_terms(terms: DataFrame, support: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Terms whose estimated count is at least ``support`` of all terms, in one pass of bounded memory.
 
-    Every partition keeps a Misra-Gries summary of ``capacity`` counters
-    (Arrow batches in, one small summary out); summaries are added up per
-    term.  Estimates undercount by at most N / (capacity + 1), so with the
-    defaults every term above 1% of N is reported, none below 0.5%, and each
-    estimate is within 0.05% of N.
+    Every task keeps a frequent-items sketch of ``tracked`` terms, and the sketches are merged.
+    Estimates are off by at most about 3.5 / ``tracked`` of all terms, so with the defaults
+    every term above 1% is reported and none below 0.5%.
     """
-    summaries = terms.select("term").mapInPandas(_misra_gries(capacity), "term string, n bigint, rows bigint")
-    total = summaries.agg(F.sum("rows")).scalar()
-    merged = summaries.filter(F.col("term").isNotNull()).groupBy("term").agg(F.sum("n").alias("n_est"))
-    return merged.filter(F.col("n_est") >= total * F.lit(support)).select("term", "n_est")
+    most = math.ceil(1 / support) + 1  # no more terms than this can reach the support
+    sketch = terms.agg(
+        F.count("term").alias("total"),
+        F.call_function("approx_top_k", F.col("term"), F.lit(most), F.lit(tracked)).alias("top"),
+    )
+    return sketch.select("total", F.inline("top").alias("term", "n_est")).where(
+        F.col("n_est") >= F.col("total") * F.lit(support)
+    ).select("term", "n_est")
 
 
 def approx_top_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,12 +85,12 @@ def test_frequent_terms_error_bounds(spark, data_root, folder):
         assert abs(est - exact[term]) <= 0.001 * total
 
 
-def test_frequent_terms_small_capacity_keeps_bound(spark):
-    # Made-up terms: one heavy hitter among many singletons, with a tiny summary.
+def test_frequent_terms_small_sketch_keeps_bound(spark):
+    # Made-up terms: one heavy hitter among many singletons, with a small sketch.
     rows = [("hot",)] * 300 + [(f"t{i}",) for i in range(700)]
     df = spark.createDataFrame(rows, "term string").repartition(4)
-    got = {r.term: r.n_est for r in searches.frequent_terms(df, support=0.1, capacity=20).collect()}
-    assert set(got) == {"hot"} and 300 - 1000 / 21 <= got["hot"] <= 300
+    got = {r.term: r.n_est for r in searches.frequent_terms(df, support=0.1, tracked=200).collect()}
+    assert set(got) == {"hot"} and abs(got["hot"] - 300) <= 1000 * 3.5 / 200
 
 
 def _java_hash(s: str) -> int:
@@ -209,18 +209,20 @@ def test_client_sessions(spark, data_root, folder):
     )
 
 
-def test_sessions_with_small_blocks_and_a_hot_key(spark):
+def test_sessions_of_a_busy_key_and_pauses_as_long_as_the_gap(spark):
     from pyspark.sql import functions as F
 
-    from kestrel.operators.sessions import session_ids, session_summary
+    from kestrel.operators.sessions import session_blocks, session_summary, with_time_block
 
     # Made-up events: one hot key with a gap in the middle, and two quiet keys.
     rows = [(i, "hot", 60 * i + (4000 if i >= 50 else 0)) for i in range(100)]
-    rows += [(1000, "a", 0), (1001, "a", 5000), (1002, "b", 10)]
+    rows += [(1000, "a", 0), (1001, "a", 5000), (1002, "b", 10), (1003, "b", 1810), (1004, "b", 3611)]
     df = spark.createDataFrame(rows, "id int, k string, t long").select(
         "id", "k", F.timestamp_seconds("t").alias("ts")).repartition(6)
-    got = {(r.k, r.session_no): r.requests for r in session_summary(session_ids(df, "k", "ts", "id", 1800, block=7), "k", "ts").collect()}
-    assert got == {("hot", 1): 50, ("hot", 2): 50, ("a", 1): 1, ("a", 2): 1, ("b", 1): 1}
+    got = {(r.k, r.session_no): r.requests for r in session_summary(df, "k", "ts").collect()}
+    assert got == {("hot", 1): 50, ("hot", 2): 50, ("a", 1): 1, ("a", 2): 1, ("b", 1): 2, ("b", 2): 1}
+    split = session_blocks(with_time_block(df.where("k = 'b'"), "ts"), "k", "ts", break_at_gap=True)
+    assert split.agg(F.max("session_no")).first()[0] == 3
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

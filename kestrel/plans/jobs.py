@@ -40,9 +40,11 @@ class JobResult:
     counters: dict = field(default_factory=dict)
 
 
-def _lines(spark: SparkSession, input_path: str, folder: str | None) -> DataFrame:
+def _lines(
+    spark: SparkSession, input_path: str, folder: str | None, encoding: str = "UTF-8", numbered: bool = True
+) -> DataFrame:
     """Input lines; a stored lines table is narrowed to the job's folder, raw files are taken whole."""
-    lines = load_lines(spark, input_path)
+    lines = load_lines(spark, input_path, encoding, numbered)
     if folder and input_path.rstrip("/").endswith(".parquet"):
         lines = tf.lines_under(lines, folder)
     return lines
@@ -63,8 +65,8 @@ def _observed(obs: Observation) -> dict:
     return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
 
 
-def order_product_join_job(spark, input_path, out, policy="quarantine", **_):
-    checked = enforce(shop.shop_records(_lines(spark, input_path, None)), policy)
+def order_product_join_job(spark, input_path, out, policy="quarantine", encoding="UTF-8", **_):
+    checked = enforce(shop.shop_records(_lines(spark, input_path, None, encoding)), policy)
     export_json(shop.join_orders_to_products(checked.good), out)
     if checked.rejects is None:
         return {}
@@ -72,27 +74,27 @@ def order_product_join_job(spark, input_path, out, policy="quarantine", **_):
     return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
 
 
-def word_count_job(spark, input_path, out, **_):
-    write_lines(tf.word_counts(_lines(spark, input_path, tf.PROSE)), out, ["word", "n"])
+def word_count_job(spark, input_path, out, encoding="UTF-8", **_):
+    write_lines(tf.word_counts(_lines(spark, input_path, tf.PROSE, encoding, numbered=False)), out, ["word", "n"])
     return {}
 
 
-def chinese_term_count_job(spark, input_path, out, watchlist=("数据", "分析", "大数据"), **_):
-    counts = tf.segmented_term_counts(_lines(spark, input_path, tf.PROSE))
+def chinese_term_count_job(spark, input_path, out, watchlist=("数据", "分析", "大数据"), encoding="UTF-8", **_):
+    counts = tf.segmented_term_counts(_lines(spark, input_path, tf.PROSE, encoding, numbered=False))
     write_lines(counts, out, ["term", "n"])
     stored = spark.read.option("sep", "\t").schema("term string, n bigint").csv(out)
     watched = watchlist_counts(stored, watchlist).collect()
     return {f"watch:{r.term}": int(r.n) for r in watched}
 
 
-def word_count_with_counters_job(spark, input_path, out, **_):
+def word_count_with_counters_job(spark, input_path, out, encoding="UTF-8", **_):
     obs = Observation("lines")
-    write_lines(tf.single_space_word_counts(_lines(spark, input_path, tf.PROSE), obs), out, ["word", "n"])
+    write_lines(tf.single_space_word_counts(_lines(spark, input_path, tf.PROSE, encoding, numbered=False), obs), out, ["word", "n"])
     return _observed(obs)
 
 
-def yearly_max_temperature_job(spark, input_path, out, **_):
-    readings = tf.weather_readings(_lines(spark, input_path, tf.WEATHER))
+def yearly_max_temperature_job(spark, input_path, out, encoding="UTF-8", **_):
+    readings = tf.weather_readings(_lines(spark, input_path, tf.WEATHER, encoding))
     obs = Observation("weather")
     readings = readings.observe(obs, F.count_if(~F.col("valid")).alias("rejected"))
     write_lines(tf.max_per_year(readings), out, ["year", "max_temperature"])
@@ -109,8 +111,8 @@ def province_expense_totals_job(spark, input_path, out, encoding="UTF-8", **_):
     return {}
 
 
-def salary_ranking_job(spark, input_path, out, **_):
-    records = tf.salary_records(_lines(spark, input_path, tf.SALARY))
+def salary_ranking_job(spark, input_path, out, encoding="UTF-8", **_):
+    records = tf.salary_records(_lines(spark, input_path, tf.SALARY, encoding))
     write_lines(tf.rank_by_amount(records), out, ["position", "name", "amount"])
     _rejects(records.filter(~F.col("valid")).select("file_name", "line_no", "reason", "line"), out)
     return {}
@@ -134,14 +136,14 @@ def top_star_per_gender_job(spark, input_path, out, encoding="UTF-8", **_):
     return {}
 
 
-def group_sort_job(spark, input_path, out, **_):
-    pairs = tf.key_value_pairs(_lines(spark, input_path, tf.GROUPSORT)).filter("valid")
+def group_sort_job(spark, input_path, out, encoding="UTF-8", **_):
+    pairs = tf.key_value_pairs(_lines(spark, input_path, tf.GROUPSORT, encoding)).filter("valid")
     write_lines(pairs.orderBy("key", "value"), out, ["key", "value"])
     return {}
 
 
-def top_order_line_job(spark, input_path, out, **_):
-    export_json(shop.largest_line_per_order(shop.shop_records(_lines(spark, input_path, None))), out)
+def top_order_line_job(spark, input_path, out, encoding="UTF-8", **_):
+    export_json(shop.largest_line_per_order(shop.shop_records(_lines(spark, input_path, None, encoding))), out)
     return {}
 
 
@@ -168,23 +170,23 @@ def request_counts_job(spark, input_path, out, **_):
     return _observed(obs)
 
 
-def subject_average_scores_job(spark, input_path, out, **_):
-    records = tf.score_records(_lines(spark, input_path, tf.CLASS))
+def subject_average_scores_job(spark, input_path, out, encoding="UTF-8", **_):
+    records = tf.score_records(_lines(spark, input_path, tf.CLASS, encoding))
     obs = Observation("scores")
     records = records.observe(obs, F.count_if(~F.col("valid")).alias("rejected"))
     write_lines(tf.average_scores(records), out, ["name", "total", "average"])
     return _observed(obs)
 
 
-def count_above_threshold_job(spark, input_path, out, threshold=5, **_):
+def count_above_threshold_job(spark, input_path, out, threshold=5, encoding="UTF-8", **_):
     obs = Observation("kept")
-    kept = tf.filter_above(tf.number_values(_lines(spark, input_path, tf.NUMBERS)), threshold, obs)
+    kept = tf.filter_above(tf.number_values(_lines(spark, input_path, tf.NUMBERS, encoding)), threshold, obs)
     write_lines(kept, out, ["file_name", "line_no", "value"])
     return _observed(obs)
 
 
-def unwrap_responses_job(spark, input_path, out, **_):
-    unwrapped = responses.unwrapped_responses(_lines(spark, input_path, responses.RESPONSES)).persist()
+def unwrap_responses_job(spark, input_path, out, encoding="UTF-8", **_):
+    unwrapped = responses.unwrapped_responses(_lines(spark, input_path, responses.RESPONSES, encoding)).persist()
     try:
         unwrapped.filter("ok").select("file_name", "line_no", "payload").write.mode("overwrite").json(f"{out}/ok")
         unwrapped.filter("NOT ok").select("file_name", "line_no", "error").write.mode("overwrite").json(f"{out}/errors")
@@ -193,8 +195,8 @@ def unwrap_responses_job(spark, input_path, out, **_):
     return {}
 
 
-def normalize_order_dates_job(spark, input_path, out, **_):
-    dates = shop.order_dates(shop.shop_records(_lines(spark, input_path, None)))
+def normalize_order_dates_job(spark, input_path, out, encoding="UTF-8", **_):
+    dates = shop.order_dates(shop.shop_records(_lines(spark, input_path, None, encoding)))
     dates.filter("NOT rejected").drop("rejected").write.mode("overwrite").parquet(out)
     _rejects(dates.filter("rejected").select("source_file", "line_no", "order_date_text"), out)
     return {}

@@ -19,39 +19,64 @@ from pyspark.sql.types import StructType
 from kestrel.functions.parsing import base_name
 
 _RID = "__rid"
+_BAD = "__bad_record"
 
 
-def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """(file_name, line_no, line) for every line of the text files under ``path``; line_no is 1-based."""
-    raw = (
-        spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.col("value").alias("line"),
-        )
-        .withColumn(_RID, F.monotonically_increasing_id())
+_CHARSET_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+
+
+def _decoded(spark: SparkSession, raw: DataFrame, encoding: str) -> DataFrame:
+    """``raw`` with the bytes of its ``line`` read in any charset Java knows; unreadable bytes become U+FFFD.
+
+    Spark fixes its charset rules in the expression when it is made, so they are only relaxed for that moment.
+    """
+    if encoding.lower() in ("utf-8", "utf8"):
+        return raw
+    before = {name: spark.conf.get(name) for name in _CHARSET_SETTINGS}
+    try:
+        for name in _CHARSET_SETTINGS:
+            spark.conf.set(name, "true")
+        return raw.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _raw_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.col("value").alias("line"),
     )
+
+
+def read_lines(spark: SparkSession, path: str, recursive: bool = True, encoding: str = "UTF-8") -> DataFrame:
+    """(file_name, line) for every line of the text files under ``path``: a plain scan, for jobs that need no numbers.
+
+    ``encoding`` may be any charset that writes a line feed as one byte, such as GBK.
+    """
+    return _decoded(spark, _raw_lines(spark, path, recursive).drop("__block"), encoding)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True, encoding: str = "UTF-8") -> DataFrame:
+    """(file_name, line_no, line) for every line of the text files under ``path``; line_no is 1-based."""
+    raw = _raw_lines(spark, path, recursive).withColumn(_RID, F.monotonically_increasing_id())
     splits = raw.groupBy("file_name", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min(_RID).alias("__first"))
     earlier = F.sum("__n").over(
         Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = splits.select("file_name", "__block", "__first", F.coalesce(earlier, F.lit(0)).alias("__before"))
-    numbered = raw.join(offsets, ["file_name", "__block"])
-    return numbered.select(
+    numbered = raw.join(offsets, ["file_name", "__block"]).select(
         "file_name", (F.col("__before") + F.col(_RID) - F.col("__first") + 1).alias("line_no"), "line"
     )
+    return _decoded(spark, numbered, encoding)
 
 
-def load_lines(spark: SparkSession, path: str) -> DataFrame:
+def load_lines(spark: SparkSession, path: str, encoding: str = "UTF-8", numbered: bool = True) -> DataFrame:
     """Lines of an input: a stored lines table (``*.parquet``: file_name, line_no, line) or raw text files."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("file_name", "line_no", "line")
-    return read_numbered_lines(spark, path)
-
-
-_UNICODE_CHARSETS = {"utf-8", "utf8", "utf-16", "utf-16le", "utf-16be", "us-ascii", "iso-8859-1"}
+    return (read_numbered_lines if numbered else read_lines)(spark, path, encoding=encoding)
 
 
 def read_delimited(
@@ -63,20 +88,19 @@ def read_delimited(
     comment: str | None = "#",
     bad_records: str = "drop",
 ) -> DataFrame:
-    """Typed rows of delimited text (separators of several characters allowed, e.g. four spaces).
+    """Typed rows of delimited text, one record per line (separators of several characters allowed).
 
-    ``encoding`` may be a legacy charset such as GBK, which Spark only
-    accepts with ``spark.sql.legacy.javaCharsets`` on; it is switched on for
-    such reads.  ``bad_records`` is ``drop`` (skip rows that do not fit the
-    schema), ``keep`` (nulls in their place) or ``fail``.
+    ``encoding`` is as in :func:`read_lines`.  ``bad_records`` is ``drop`` (skip rows that do not fit the
+    schema, whichever columns are used later), ``keep`` (nulls in their place) or ``fail``.
     """
-    if encoding.lower() not in _UNICODE_CHARSETS:
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    mode = {"drop": "DROPMALFORMED", "keep": "PERMISSIVE", "fail": "FAILFAST"}[bad_records]
-    reader = spark.read.schema(schema).option("sep", sep).option("encoding", encoding).option("mode", mode)
+    lines = read_lines(spark, path, encoding=encoding).where(F.trim("line") != "")
     if comment:
-        reader = reader.option("comment", comment)
-    return reader.csv(path)
+        lines = lines.where(~F.col("line").startswith(comment))
+    if isinstance(schema, StructType):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    options = {"sep": sep, "mode": "FAILFAST" if bad_records == "fail" else "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+    rows = lines.select(F.from_csv("line", f"{schema}, {_BAD} string", options).alias("row")).select("row.*")
+    return (rows.where(F.col(_BAD).isNull()) if bad_records == "drop" else rows).drop(_BAD)
 
 
 def fixed_width_fields(lines: DataFrame, layout: dict[str, tuple[int, int | None]], col: str = "line") -> DataFrame:

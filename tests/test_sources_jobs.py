@@ -158,3 +158,28 @@ def test_expense_job_on_gbk_text(spark, scratch_dir):
     assert result.succeeded, result.error
     rows = {(r.bucket, r.name, r.total) for r in spark.read.json(result.output).collect()}
     assert rows == {(3, "张三", 150), (0, "李四", -5)}
+
+
+def test_shop_jobs_on_gbk_lines(spark, scratch_dir):
+    # Made-up order and product files, stored in GBK.
+    folder = os.path.join(scratch_dir, "join")
+    _write(os.path.join(folder, "order_1.csv"), "#order_id,order_date,pid,amount\n7,2024-03-01,P1,3\n7,2024-03-01,P2,5\n", "gbk")
+    _write(os.path.join(folder, "product_1.csv"), "#pid,pname,category_id,price\nP1,耳机,4,9.5\nP2,水杯,4,2\n", "gbk")
+    joined = run_job(spark, "order_product_join", folder, os.path.join(scratch_dir, "out"), encoding="GBK")
+    assert joined.succeeded, joined.error
+    assert {(r.pid, r.pname) for r in spark.read.json(joined.output).collect()} == {("P1", "耳机"), ("P2", "水杯")}
+    top = run_job(spark, "top_order_line", folder, os.path.join(scratch_dir, "out"), encoding="GBK")
+    assert [(r.order_id, r.pid, r.amount) for r in spark.read.json(top.output).collect()] == [(7, "P2", 5)]
+
+
+def test_lines_without_numbers_need_no_join(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "prose", "a.txt"), "one two\n")
+    lines = files.load_lines(spark, os.path.join(scratch_dir, "prose"), numbered=False)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_delimited_rows_are_dropped_whichever_columns_are_used(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "d", "a.txt"), "a,1\nb,x\n# note\n\nc,3\n")
+    rows = files.read_delimited(spark, os.path.join(scratch_dir, "d"), "name string, n int")
+    assert sorted(r.name for r in rows.select("name").collect()) == ["a", "c"] and rows.count() == 2

@@ -28,9 +28,14 @@ def zone_wall_clock(instant: Column | str, zone: str) -> Column:
 
 
 def instant_from_utc(wall: Column | str) -> Column:
-    """The instant (timestamp) whose UTC wall clock is the given timestamp_ntz."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(wall))
-    return F.timestamp_micros(micros)
+    """The instant (timestamp) whose UTC wall clock is the given timestamp_ntz.
+
+    It is put together from the clock's parts: ``timestamp_diff`` would move times that daylight saving skips in
+    the session's zone.
+    """
+    w = _col(wall)
+    minutes = F.unix_date(F.to_date(w)).cast("bigint") * 1440 + F.hour(w) * 60 + F.minute(w)
+    return F.timestamp_micros(minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), w) * 1_000_000).cast("bigint"))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import access_logs as al
 from kestrel.plans import ratings, responses, searches
@@ -249,3 +250,16 @@ def test_publish_ratings_match_sql(spark, data_root, folder):
         spark_rows(ratings.publish_ratings(spark, tables)),
         duckdb_rows(duckdb_connection(tables), ratings.PUBLISH_RATINGS_SQL),
     )
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_instants_of_times_that_daylight_saving_skips(spark, zone):
+    from kestrel.functions.timezones import instant_from_utc
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        wall = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:05:23.000007' AS wall")
+        assert wall.select(F.unix_micros(instant_from_utc("wall"))).first()[0] == 1_710_036_323_000_007
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import DECIMAL_TEXT
+from kestrel.functions.timezones import MONTH_ABBREVIATIONS, instant_from_utc
 
 # First bracketed time field: day/month-name/year:time, a space and a numeric offset.
 LOG_TIME_FIELD = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})\]"
@@ -18,6 +19,13 @@ LOG_TIME_FIELD = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}
 LOG_TIME_TEXT = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 
 
+# A whole line: client, two words, time, request in quotes, status, bytes and seconds, with single spaces between them.
+FULL_LINE = (
+    r'\A[^ "]+ [^ "]+ [^ "]+ \[[0-9]{2}/(?:' + "|".join(MONTH_ABBREVIATIONS) + r')/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] '
+    r'"[^ "]+ [^ "]+ [^ "]+" [0-9]+ (?:[0-9]+|-) [+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z'
+)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -74,3 +82,42 @@ def status_code(line: Column | str) -> Column:
     """The HTTP status: the three digits after the closing quote of the request, else null."""
     code = F.regexp_extract(_col(line), r'"\s+([0-9]{3})\s', 1)
     return F.when(code != "", code.cast("int"))
+
+
+def log_record(line: Column | str) -> Column:
+    """All fields of a line as one struct, or null unless the whole line has the log's layout and a real time.
+
+    The fields are separated by single spaces and hold none, so one split finds them all.
+    """
+    text = F.trim(_col(line), F.lit(" \ufeff"))
+    fields = F.split(text, " ", -1)
+
+    def field(i: int) -> Column:
+        return F.get(fields, F.lit(i))
+
+    def number(text: Column, start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    time, offset, target, size = field(3), field(4), field(6), field(9)  # [dd/MMM/yyyy:HH:mm:ss and +HHmm]
+    month = F.array_position(F.array(*map(F.lit, MONTH_ABBREVIATIONS)), F.substring(time, 5, 3)).cast("int")
+    wall = F.try_make_timestamp_ntz(
+        number(time, 9, 4), month, number(time, 2, 2), number(time, 14, 2), number(time, 17, 2),
+        F.substring(time, 20, 2).try_cast("decimal(8,6)"),
+    )
+    ahead = number(offset, 2, 2) * 60 + number(offset, 4, 2)
+    ahead = F.when(offset.startswith("-"), -ahead).otherwise(ahead)
+    status, seconds = field(8).try_cast("int"), field(10).try_cast("double")
+    real = (number(time, 20, 2) < 60) & wall.isNotNull() & status.isNotNull() & (F.abs(seconds) < float("inf"))
+    record = F.struct(
+        F.to_date(wall).alias("day"),
+        F.timestamp_add("MINUTE", -ahead, instant_from_utc(wall)).alias("requested_at"),
+        field(0).alias("client"),
+        F.substring(field(5), F.lit(2), F.length(field(5))).alias("method"),
+        F.substring_index(target, "?", 1).alias("path"),
+        F.when(F.instr(target, "?") > 0, F.substring(target, F.instr(target, "?") + 1, F.length(target))).alias("query"),
+        F.rtrim(field(7), F.lit('"')).alias("protocol"),
+        status.alias("status"),
+        size.try_cast("bigint").alias("bytes"),
+        seconds.alias("seconds"),
+    )
+    return F.when(text.rlike(FULL_LINE), F.when(real & ((size == "-") | size.try_cast("bigint").isNotNull()), record))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -188,3 +188,15 @@ def count_rows(cells: DataFrame, cond: Cond, keep_missing: bool = True) -> DataF
         F.count_if(_holds(F.col("value"), cond.value, keep_missing)).alias("n_match"),
         F.count_if(F.coalesce(equal, F.lit(False))).alias("n_strict"),
     )
+
+
+def change_history(cells: DataFrame) -> DataFrame:
+    """Each value that a cell has held and its period: (row_key, family, qualifier, value, valid_from, valid_to).
+
+    A version that repeats the value before it is no change; the newest value has no ``valid_to``.
+    """
+    versions = Window.partitionBy(*CELL_KEY).orderBy("version")
+    before = F.lag("value").over(versions)
+    changes = cells.select(*CELL_KEY, "value", "version").distinct().withColumn("__before", before)
+    changes = changes.where(F.col("__before").isNull() | (F.col("__before") != F.col("value")))
+    return changes.select(*CELL_KEY, "value", F.col("version").alias("valid_from"), F.lead("version").over(versions).alias("valid_to"))

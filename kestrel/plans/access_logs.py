@@ -19,6 +19,7 @@ from kestrel.functions.access_log import (
     is_rejected_request,
     log_day,
     log_instant,
+    log_record,
     request_text,
     response_seconds,
     status_code,
@@ -294,3 +295,44 @@ SELECT client, session_no::BIGINT AS session_no, count(DISTINCT request) AS page
        arg_max(request, (ts, line_id)) FILTER (WHERE request IS NOT NULL) AS exit_page
 FROM h GROUP BY client, session_no
 """
+
+
+def parsed_requests(lines: DataFrame) -> DataFrame:
+    """Every column of ``lines`` and ``record``, the typed fields of a valid line or null for a rejected one."""
+    return lines.withColumn("record", log_record("line"))
+
+
+def typed_requests(lines: DataFrame) -> DataFrame:
+    """One typed row per valid line of the log."""
+    return parsed_requests(lines).where("record is not null").select("line_id", "record.*")
+
+
+def store_access_log(lines: DataFrame, table: str, rejects: str) -> None:
+    """Store valid lines by day under ``table`` and the others under ``rejects``, replacing both.
+
+    Rows are gathered by day before writing, so a day gets few files; Spark splits large days over several tasks.
+    """
+    typed_requests(lines).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table)
+    rejected = parsed_requests(lines).where("record is null")
+    rejected.select("file_name", "line_id", "line").write.mode("overwrite").parquet(rejects)
+
+
+def access_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The access log as a typed table, for other jobs and for SQL users."""
+    return typed_requests(_access_lines(spark, tables_dir))
+
+
+ACCESS_LOG_TABLE_SQL = r"""
+WITH m AS (
+  SELECT line_id, regexp_extract(trim(line, ' ' || chr(65279)),
+    '^([^ "]+) [^ "]+ [^ "]+ \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9:]{8}) ([+-][0-9]{4})\] "([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]+) ([0-9]+|-) ([0-9.]+)$',
+    ['client', 'at', 'ahead', 'method', 'target', 'protocol', 'status', 'bytes', 'seconds']) AS f
+  FROM access_lines),
+t AS (SELECT *, try_strptime(f.at, '%d/%b/%Y:%H:%M:%S') AS wall FROM m WHERE f.client <> '')
+SELECT line_id, CAST(wall AS DATE) AS day,
+       timezone('UTC', wall - to_minutes(CAST((f.ahead[1] || '1')::INTEGER * (f.ahead[2:3]::INTEGER * 60 + f.ahead[4:5]::INTEGER) AS BIGINT))) AS requested_at,
+       f.client, f.method, split_part(f.target, '?', 1) AS path,
+       CASE WHEN contains(f.target, '?') THEN substr(f.target, instr(f.target, '?') + 1) END AS query, f.protocol,
+       TRY_CAST(f.status AS INTEGER) AS status, TRY_CAST(f.bytes AS BIGINT) AS bytes, TRY_CAST(f.seconds AS DOUBLE) AS seconds
+FROM t WHERE wall IS NOT NULL
+"""

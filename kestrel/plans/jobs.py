@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.graph import adjacency_edges, common_neighbours, invert_adjacency
 from kestrel.operators.text import watchlist_counts
 from kestrel.operators.validation import enforce
-from kestrel.plans import access_logs, people, ratings, responses, shop
+from kestrel.plans import access_logs, people, ratings, responses, shop, stays
 from kestrel.plans import text_files as tf
 from kestrel.sources.files import load_lines, read_delimited
 from kestrel.sources.sinks import export_json, publish_to_folder, write_by_lookup, write_lines, write_named_outputs
@@ -74,6 +74,14 @@ def order_product_join_job(spark, input_path, out, policy="quarantine", encoding
     return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
 
 
+def product_catalogue_job(spark, input_path, out, categories, encoding="GBK", **_):
+    """``categories`` is the stored category forest."""
+    records = shop.shop_records(_lines(spark, input_path, None, encoding))
+    export_json(shop.product_catalogue(records, spark.read.parquet(categories)), out)
+    _rejects(shop.rejected_lines(records.where("kind = 'product'")), out)
+    return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
+
+
 def word_count_job(spark, input_path, out, encoding="UTF-8", **_):
     write_lines(tf.word_counts(_lines(spark, input_path, tf.PROSE, encoding, numbered=False)), out, ["word", "n"])
     return {}
@@ -170,6 +178,11 @@ def request_counts_job(spark, input_path, out, **_):
     return _observed(obs)
 
 
+def access_log_table_job(spark, input_path, out, **_):
+    access_logs.store_access_log(spark.read.parquet(input_path), out, f"{out}/_rejects")
+    return {"rejected": spark.read.parquet(f"{out}/_rejects").count()}
+
+
 def subject_average_scores_job(spark, input_path, out, encoding="UTF-8", **_):
     records = tf.score_records(_lines(spark, input_path, tf.CLASS, encoding))
     obs = Observation("scores")
@@ -185,6 +198,12 @@ def count_above_threshold_job(spark, input_path, out, threshold=5, encoding="UTF
     return _observed(obs)
 
 
+def location_stays_job(spark, input_path, out, encoding="UTF-8", **_):
+    obs = Observation("stays")
+    stays.stays(tf.stay_records(_lines(spark, input_path, tf.STAY, encoding)), obs).write.mode("overwrite").parquet(out)
+    return _observed(obs)
+
+
 def unwrap_responses_job(spark, input_path, out, encoding="UTF-8", **_):
     unwrapped = responses.unwrapped_responses(_lines(spark, input_path, responses.RESPONSES, encoding)).persist()
     try:
@@ -210,6 +229,7 @@ def publish_ratings_job(spark, input_path, out, partitions=6, **_):
 
 JOBS: dict[str, Callable[..., dict]] = {
     "order_product_join": order_product_join_job,
+    "product_catalogue": product_catalogue_job,
     "word_count_job": word_count_job,
     "chinese_term_count": chinese_term_count_job,
     "word_count_with_counters": word_count_with_counters_job,
@@ -223,8 +243,10 @@ JOBS: dict[str, Callable[..., dict]] = {
     "list_inversion": list_inversion_job,
     "common_friends": common_friends_job,
     "request_counts": request_counts_job,
+    "access_log_table": access_log_table_job,
     "subject_average_scores": subject_average_scores_job,
     "count_above_threshold": count_above_threshold_job,
+    "location_stays": location_stays_job,
     "unwrap_responses": unwrap_responses_job,
     "normalize_order_dates": normalize_order_dates_job,
     "publish_ratings": publish_ratings_job,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import base_name, split_trimmed, strict_double, strict_int, strict_long
-from kestrel.operators.hierarchy import flatten_hierarchy, tree_roots
+from kestrel.operators.hierarchy import flatten_hierarchy, tree_paths, tree_roots
 from kestrel.operators.relational import enrich, first_per_key
 from kestrel.sources.tables import read_table
 
@@ -139,6 +139,24 @@ def flatten_category_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_hierarchy(read_table(spark, tables_dir, "category_tree"))
 
 
+def category_names(tree: DataFrame) -> DataFrame:
+    """(category_id, categories): the names from the root down to each node of the category forest."""
+    steps = tree_paths(tree).select("node", F.posexplode("path").alias("depth", "step"))
+    names = tree.select("node_id", "name")
+    named = steps.join(names, steps["step.node_id"] == names["node_id"]).groupBy(F.col("node").alias("category_id"))
+    in_order = F.array_sort(F.collect_list(F.struct("depth", "name")))
+    return named.agg(F.transform(in_order, lambda step: step["name"]).alias("categories"))
+
+
+def product_catalogue(records: DataFrame, tree: DataFrame) -> DataFrame:
+    """One row per product with a valid line, its number of different prices and the names of its categories."""
+    products = product_lines(records)
+    prices = products.groupBy("pid").agg(F.count_distinct("price").alias("n_prices"))
+    catalogue = products_by_pid(products).join(prices, "pid").withColumn("node", F.col("category_id").cast("bigint"))
+    names = category_names(tree).withColumnRenamed("category_id", "node")
+    return catalogue.join(names, "node", "left").select("pid", "pname", "category_id", "price", "n_prices", "categories")
+
+
 # Accepted order-date layouts, tried in order: (shape of the text, Spark date pattern).
 ORDER_DATE_FORMATS = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
@@ -289,3 +307,11 @@ SELECT day, count(*) AS lines, count(price) AS matched_lines, sum(amount)::BIGIN
        CAST(coalesce(sum(amount * CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS revenue
 FROM d WHERE day >= DATE '1900-01-01' GROUP BY day
 """
+
+PRODUCT_CATALOGUE_SQL = "WITH RECURSIVE " + _SHOP_PARSE_SQL + """,
+t(node_id, names) AS (
+  SELECT node_id, [name] FROM category_tree WHERE parent_id IS NULL OR parent_id NOT IN (SELECT node_id FROM category_tree)
+  UNION ALL SELECT c.node_id, list_append(t.names, c.name) FROM category_tree c JOIN t ON c.parent_id = t.node_id)
+SELECT pid, pname, category_id, price, n_prices, names AS categories
+FROM bp JOIN (SELECT pid, count(DISTINCT price) AS n_prices FROM p GROUP BY pid) USING (pid) LEFT JOIN t ON node_id = category_id
+"""

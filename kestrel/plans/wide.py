@@ -108,3 +108,18 @@ SELECT count(*) AS n_all, count(*) FILTER (WHERE coalesce(gender = 'male', true)
        count(*) FILTER (WHERE gender = 'male') AS n_strict FROM v
 """
 WIDE_TABLE_SQL_JOB_SQL = "WITH " + _VIEW_SQL + "SELECT city, count(*) AS users FROM v GROUP BY city"
+
+
+def profile_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value every user attribute had, and when."""
+    return C.change_history(_cells(spark, tables_dir))
+
+
+PROFILE_CHANGE_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS before
+  FROM (SELECT DISTINCT row_key, family, qualifier, value, version FROM wide_cells))
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM v WHERE before IS DISTINCT FROM value
+"""

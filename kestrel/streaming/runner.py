@@ -99,23 +99,36 @@ def run_until_caught_up(stream: DataFrame, writer: BatchWriter, checkpoint: str,
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def add_up_batches(
-    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], keys: Sequence[str], base: str, rocksdb: bool = False
-) -> DataFrame:
-    """Totals per key over a whole stream, however late or out of order its rows arrive.
-
-    Each micro-batch is summarised by itself and stored under its batch id; the
-    summaries' other columns are added up on reading.  No state expires, and a
-    retried batch replaces its own summary.
-    """
+def summary_writer(summarise: Callable[[DataFrame], DataFrame], base: str) -> BatchWriter:
+    """A foreachBatch writer that stores each batch's own summary under its batch id; a retried batch replaces it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summarise(batch).write.mode("overwrite").parquet(batch_folder(f"{base}/summaries", batch_id))
 
-    run_until_caught_up(stream, write, f"{base}/checkpoint", "append", rocksdb=rocksdb)
-    stored = read_batches(stream.sparkSession, f"{base}/summaries")
+    return write
+
+
+def summary_totals(spark: SparkSession, base: str, keys: Sequence[str], largest: Sequence[str] = ()) -> DataFrame:
+    """The stored summaries of all batches put together: the ``largest`` columns by maximum, all others by sum."""
+    stored = read_batches(spark, f"{base}/summaries")
     values = [c for c in stored.columns if c not in (*keys, "batch_id")]
-    return stored.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in values))
+    return stored.groupBy(*keys).agg(*((F.max(c) if c in largest else F.sum(c)).alias(c) for c in values))
+
+
+def add_up_batches(
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    base: str,
+    rocksdb: bool = False,
+    largest: Sequence[str] = (),
+) -> DataFrame:
+    """Totals per key over a whole stream, however late or out of order its rows arrive.
+
+    Each micro-batch is summarised by itself, and the summaries are put together on reading, so no state expires.
+    """
+    run_until_caught_up(stream, summary_writer(summarise, base), f"{base}/checkpoint", "append", rocksdb=rocksdb)
+    return summary_totals(stream.sparkSession, base, keys, largest)
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:

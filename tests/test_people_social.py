@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from kestrel.operators.graph import adjacency_edges, common_neighbours, pairs_sharing, simple_edges
+from kestrel.operators.graph import influence
 from kestrel.plans import people, social
 from tests.compare import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
@@ -56,3 +58,22 @@ def test_common_friends_equal_co_listed_on_reversed_edges(spark, sf_small):
     a = spark_rows(common_neighbours(edges).select("a", "b", "shared"))
     b = spark_rows(co_listed(reversed_edges).select("a", "b", "owners"))
     assert a == b
+
+
+def test_influence_solves_its_equation(spark):
+    # Made-up lists: a ring, a popular person who lists nobody, repeated and self entries, an empty and a null list.
+    lists = [("a", "b, star,b"), ("b", "c,star"), ("c", "a"), ("c", "star,c"), ("d", ""), ("e", None), ("f", "a,b,c,star")]
+    edges = {("a", "b"), ("a", "star"), ("b", "c"), ("b", "star"), ("c", "a"), ("c", "star"), *(("f", m) for m in ("a", "b", "c", "star"))}
+    people = sorted({"a", "b", "c", "d", "e", "f", "star"})
+    shares = np.zeros((7, 7))
+    for j, owner in enumerate(people):
+        members = [m for o, m in edges if o == owner]
+        for i, person in enumerate(people):
+            shares[i, j] = (person in members) / len(members) if members else 1 / 7
+    exact = np.linalg.solve(np.eye(7) - 0.85 * shares, np.full(7, 0.15))
+    got = {r.person: r for r in influence(spark.createDataFrame(lists, "owner string, members string")).collect()}
+    assert sorted(got) == people
+    for person, score in zip(people, exact):
+        assert got[person].score == pytest.approx(score, rel=1e-3)
+        assert got[person].listed_by == sum(m == person for _, m in edges)
+    assert influence(spark.createDataFrame([], "owner string, members string")).count() == 0

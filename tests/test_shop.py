@@ -8,6 +8,8 @@ import pytest
 
 from kestrel.operators import hierarchy
 from kestrel.plans import shop
+from kestrel.plans.jobs import run_job
+from kestrel.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
@@ -33,6 +35,27 @@ def test_join_keeps_every_order_line_once(spark, sf_small):
     assert shop.join_orders_to_products(records).count() == shop.order_lines(records).count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_catalogue(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    catalogue = shop.product_catalogue(shop.shop_records(shop._shop_lines(spark, tables)), read_table(spark, tables, "category_tree"))
+    assert_same_rows(spark_rows(catalogue), duckdb_rows(duckdb_connection(tables), shop.PRODUCT_CATALOGUE_SQL))
+
+
+def test_catalogue_of_gbk_files(spark, scratch_dir):
+    # Made-up product lines in GBK: two prices of one product, an unknown category and a broken price.
+    folder, tree = os.path.join(scratch_dir, "products"), os.path.join(scratch_dir, "tree.parquet")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "p.csv"), "w", encoding="gbk") as out:
+        out.write("#pid,pname,category_id,price\nP1, 耳机 ,2,9.5\nP1,耳机,2,8\nP2,水杯,77,1\nP3,坏,2,N/A\n")
+    nodes = [(1, None, 0, "数码"), (2, 1, 0, "音频")]
+    spark.createDataFrame(nodes, "node_id long, parent_id long, position int, name string").write.parquet(tree)
+    result = run_job(spark, "product_catalogue", folder, os.path.join(scratch_dir, "out"), categories=tree)
+    assert result.succeeded and result.counters == {"rejected": 1}, result.error
+    rows = {r.pid: (r.pname, r.price, r.n_prices, r.categories) for r in spark.read.json(result.output).collect()}
+    assert rows == {"P1": ("耳机", 8.0, 2, ["数码", "音频"]), "P2": ("水杯", 1.0, 1, None)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_order_revenue_per_day(spark, data_root, folder):
     tables = os.path.join(data_root, folder)

@@ -22,6 +22,7 @@ CASES = [
     (wide.wide_where_any, wide.WIDE_WHERE_ANY_SQL),
     (wide.wide_page_scan, wide.WIDE_PAGE_SCAN_SQL),
     (wide.wide_row_count, wide.WIDE_ROW_COUNT_SQL),
+    (wide.profile_change_history, wide.PROFILE_CHANGE_HISTORY_SQL),
     (catalog.wide_table_sql_job, wide.WIDE_TABLE_SQL_JOB_SQL),
     (catalog.kv_table_session, catalog.KV_TABLE_SESSION_SQL),
     (catalog.kv_join, catalog.KV_JOIN_SQL),
@@ -96,3 +97,11 @@ def test_one_qualifier_in_two_families(spark):
     assert C.where_all(cells, both).columns == ["row_key", "info_name", "stat_name"]
     assert [r.row_key for r in C.where_any(cells, both).collect()] == ["r1"]
     assert [r.row_key for r in C.page_scan(cells, both).collect()] == ["r1"]
+
+
+def test_history_of_values_that_repeat_and_return(spark):
+    # Made-up versions of one cell: a repeated row, a value stored again unchanged, and one that comes back.
+    versions = [("x", 1), ("x", 1), ("x", 2), ("y", 3), ("x", 5), ("X", 6)]
+    cells = spark.createDataFrame([("u", "info", "city", v, n) for v, n in versions], _cells(spark).schema)
+    periods = [(r.value, r.valid_from, r.valid_to) for r in C.change_history(cells).orderBy("valid_from").collect()]
+    assert periods == [("x", 1, 3), ("y", 3, 5), ("x", 5, 6), ("X", 6, None)]

@@ -7,8 +7,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from kestrel.plans import access_logs, people, ratings, responses, searches, shop, social, spam, text_files, wide
+from kestrel.operators.sessions import session_blocks, with_time_block
+from kestrel.plans import (
+    access_logs, people, ratings, responses, searches, shop, social, spam, stays, text_files, visits, wide,
+)
 
 BATCH_JOBS = [
     shop.order_product_join, shop.top_order_line, shop.validate_shop_lines, shop.normalize_order_dates,
@@ -24,6 +28,8 @@ BATCH_JOBS = [
     access_logs.request_counts, access_logs.top_frequent_clients, access_logs.daily_top_requests,
     access_logs.distinct_clients_per_day_approx, access_logs.request_latency_percentiles,
     access_logs.localize_access_times, access_logs.request_status_per_day,
+    access_logs.access_log_table, access_logs.client_sessions, access_logs.session_pages,
+    visits.conversion_funnel_per_day, visits.search_term_revenue, stays.location_stays, wide.profile_change_history,
     searches.split_search_key, searches.add_calendar_columns, searches.add_elapsed, searches.add_shifted_dates,
     searches.approx_top_search_terms,
     responses.flatten_response_items, responses.extract_response_fields, responses.unwrap_responses,
@@ -94,6 +100,11 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_tiny):
         assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__
 
 
-def test_sessions_have_no_per_client_window(spark, sf_tiny):
+def test_requests_are_combined_before_a_client_is_gathered(spark, sf_tiny):
     plan = _plan(access_logs.client_sessions(spark, sf_tiny))
-    assert "windowspecdefinition(client" not in plan
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("client" in keys and "block" in keys for keys in shuffles) and "partial_count" in plan
+    # One made-up client with a request every second for two hours: the windows see a row per half hour.
+    busy = spark.range(7200).select(F.lit("c").alias("client"), F.timestamp_seconds("id").alias("ts"))
+    blocks = session_blocks(with_time_block(busy, "ts"), "client", "ts")
+    assert blocks.count() == 4 and blocks.agg(F.sum("events"), F.max("session_no")).first() == (7200, 1)

@@ -7,6 +7,8 @@ yields null instead of failing when its field is absent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,14 +86,21 @@ def status_code(line: Column | str) -> Column:
     return F.when(code != "", code.cast("int"))
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def log_record(line: Column | str) -> Column:
     """All fields of a line as one struct, or null unless the whole line has the log's layout and a real time.
 
     The fields are separated by single spaces and hold none, so one split finds them all.
     """
     text = F.trim(_col(line), F.lit(" \ufeff"))
-    fields = F.split(text, " ", -1)
+    return F.when(text.rlike(FULL_LINE), _computed_once(F.split(text, " ", -1), _record_of_fields))
 
+
+def _record_of_fields(fields: Column) -> Column:
     def field(i: int) -> Column:
         return F.get(fields, F.lit(i))
 
@@ -100,24 +109,27 @@ def log_record(line: Column | str) -> Column:
 
     time, offset, target, size = field(3), field(4), field(6), field(9)  # [dd/MMM/yyyy:HH:mm:ss and +HHmm]
     month = F.array_position(F.array(*map(F.lit, MONTH_ABBREVIATIONS)), F.substring(time, 5, 3)).cast("int")
-    wall = F.try_make_timestamp_ntz(
+    wall_clock = F.try_make_timestamp_ntz(
         number(time, 9, 4), month, number(time, 2, 2), number(time, 14, 2), number(time, 17, 2),
         F.substring(time, 20, 2).try_cast("decimal(8,6)"),
     )
     ahead = number(offset, 2, 2) * 60 + number(offset, 4, 2)
     ahead = F.when(offset.startswith("-"), -ahead).otherwise(ahead)
-    status, seconds = field(8).try_cast("int"), field(10).try_cast("double")
-    real = (number(time, 20, 2) < 60) & wall.isNotNull() & status.isNotNull() & (F.abs(seconds) < float("inf"))
-    record = F.struct(
-        F.to_date(wall).alias("day"),
-        F.timestamp_add("MINUTE", -ahead, instant_from_utc(wall)).alias("requested_at"),
-        field(0).alias("client"),
-        F.substring(field(5), F.lit(2), F.length(field(5))).alias("method"),
-        F.substring_index(target, "?", 1).alias("path"),
-        F.when(F.instr(target, "?") > 0, F.substring(target, F.instr(target, "?") + 1, F.length(target))).alias("query"),
-        F.rtrim(field(7), F.lit('"')).alias("protocol"),
-        status.alias("status"),
-        size.try_cast("bigint").alias("bytes"),
-        seconds.alias("seconds"),
-    )
-    return F.when(text.rlike(FULL_LINE), F.when(real & ((size == "-") | size.try_cast("bigint").isNotNull()), record))
+    status, size_in_bytes, seconds = field(8).try_cast("int"), size.try_cast("bigint"), field(10).try_cast("double")
+    fits = status.isNotNull() & ((size == "-") | size_in_bytes.isNotNull()) & (F.abs(seconds) < float("inf"))
+
+    def record(wall: Column) -> Column:
+        return F.when(wall.isNotNull() & (number(time, 20, 2) < 60) & fits, F.struct(
+            F.to_date(wall).alias("day"),
+            F.timestamp_add("MINUTE", -ahead, instant_from_utc(wall)).alias("requested_at"),
+            field(0).alias("client"),
+            F.substring(field(5), F.lit(2), F.length(field(5))).alias("method"),
+            F.substring_index(target, "?", 1).alias("path"),
+            F.when(F.instr(target, "?") > 0, F.substring(target, F.instr(target, "?") + 1, F.length(target))).alias("query"),
+            F.rtrim(field(7), F.lit('"')).alias("protocol"),
+            status.alias("status"),
+            size_in_bytes.alias("bytes"),
+            seconds.alias("seconds"),
+        ))
+
+    return _computed_once(wall_clock, record)

@@ -1,9 +1,9 @@
-"""Quality rules: plain text statistics, and bands of perplexity under a language model of the whole corpus.
+"""Quality rules: plain text statistics, and bands of perplexity under language models of the whole corpus.
 
-The model is an interpolated modified Kneser-Ney model over characters,
-folded to 64 symbols.  Symbols bound its size whatever the corpus holds: there are at most
-64 ** ORDER n-grams.  Spark counts them over all documents; tasks combine their
-counts before the shuffle.
+Spelling is judged by an interpolated modified Kneser-Ney model over characters,
+folded to 64 symbols, which bound its size: there are at most 64 ** ORDER n-grams.
+Spark counts them over all documents; tasks combine their counts before the shuffle.
+Word order is judged by the word pairs of all other documents, however many there are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.text_arrays import (
     BYTE_VALUES, IS_SEPARATOR, RangeHasher, Words, covered, document_key, mix, owners, runs_outside, text_blocks,
 )
+from kestrel.llm.word_pairs import pair_surprise
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
 
@@ -193,20 +194,21 @@ def text_statistics(batches: Iterable[pa.RecordBatch], model: KneserNeyModel) ->
         })
 
 
-def band_limits(measured: DataFrame, spreads: float, least_width: float) -> DataFrame:
-    """Each language's middle log perplexity and the usual distance from it, of texts that pass the plain rules.
+def band_limits(measured: DataFrame, spreads: float) -> DataFrame:
+    """Each language's middle log perplexities and the usual distances from them, of texts that pass the plain rules.
 
     Averages over longer texts scatter less, so distances are taken times the
     square root of the length.
     """
-    judged = measured.where("not base_failed and n_grams > 0").select("lang", "log_perplexity", "n_grams")
-    middles = judged.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
+    judged = measured.where("not base_failed and n_grams > 0")
+    middle = lambda value: F.percentile_approx(value, 0.5, 10_000)
+    middles = judged.groupBy(F.col("lang").alias("of")).agg(middle("log_perplexity").alias("middle"), middle("pair_surprise").alias("pair_middle"))
     far = F.abs(F.col("log_perplexity") - F.col("middle")) * F.sqrt("n_grams")
+    pairs_far = F.abs(F.col("pair_surprise") - F.col("pair_middle")) * F.sqrt("n_pairs")
     return (
-        judged.join(middles.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
-        .groupBy("lang", "middle")
-        .agg((F.percentile_approx(far, 0.5, 10_000) * spreads).alias("reach"))
-        .select(F.col("lang").alias("band_lang"), "middle", "reach", F.lit(float(least_width)).alias("least_width"))
+        judged.join(middles, F.col("lang").eqNullSafe(F.col("of")))
+        .groupBy(F.col("lang").alias("band_lang"), "middle", "pair_middle")
+        .agg((middle(far) * spreads).alias("reach"), (middle(pairs_far) * spreads).alias("pair_reach"))
     )
 
 
@@ -214,6 +216,7 @@ def judge_quality(
     docs: DataFrame,
     spreads: float = 6.0,
     least_width: float = 0.05,
+    least_pair_width: float = 0.5,
     least_words: int = 50,
     most_repeated: int = 50,
     doc_id: str = "doc_id",
@@ -227,7 +230,10 @@ def judge_quality(
     ``kept`` is false for those, and for texts whose perplexity per character lies
     outside their language's band: too low for filler, too high for noise.  The band reaches
     ``spreads`` median distances from the language's median, narrower for longer
-    texts but never under ``least_width`` (in log perplexity).
+    texts but never under ``least_width`` (in log perplexity).  ``kept`` is also false for
+    texts whose word pairs are that much less familiar from other texts than usual in
+    their language (``least_pair_width`` at least): words in senseless order.  More
+    familiar pairs are no fault, as every copied text has them.
 
     A null text has no words and fails; a null language is one of its own; ids may
     be null or repeat; other columns are ignored.  ``tag`` is that of ``document_key``.
@@ -243,14 +249,19 @@ def judge_quality(
         .withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
         .write.parquet(path)
     )
-    measured = spark.read.parquet(path)
-    bands = band_limits(measured, spreads, least_width)
+    surprise_path = work_path(spark, "pair-surprise")
+    pair_surprise(docs, doc_id, text).write.parquet(surprise_path)
+    key = [document_key("doc_id", "doc_id")[0], "*"]
+    measured = spark.read.parquet(path).select(*key).join(spark.read.parquet(surprise_path), ["id", "tag"])
+    bands = band_limits(measured, spreads)
     distance = F.abs(F.col("log_perplexity") - F.col("middle"))
-    in_band = distance <= F.greatest(F.col("reach") / F.sqrt("n_grams"), F.col("least_width"))
+    in_band = distance <= F.greatest(F.col("reach") / F.sqrt("n_grams"), F.lit(float(least_width)))
+    pair_limit = F.greatest(F.col("pair_reach") / F.sqrt("n_pairs"), F.lit(float(least_pair_width)))
+    in_band &= F.col("pair_surprise") - F.col("pair_middle") <= pair_limit
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
-        "lang", F.exp("log_perplexity").alias("perplexity"), "tag",
+        "lang", F.exp("log_perplexity").alias("perplexity"), F.exp("pair_surprise").alias("pair_perplexity"), "tag",
     )
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kestrel.llm import importance, perplexity
+from kestrel.llm import importance, perplexity, word_pairs
 
 
 def _statistics(text):
@@ -60,6 +60,45 @@ def test_perplexity_bands_find_noise(labelled):
     assert len([i for i in range(0, 600, 10) if i in kept]) <= 3
 
 
+def _sentences(pick, words, count):
+    """Made-up prose in which each word has few successors."""
+    at, text = pick.randrange(len(words)), []
+    for _ in range(count):
+        text.append(words[at])
+        at = (at * 7 + pick.randint(1, 4)) % len(words)
+    return text
+
+
+@pytest.mark.parametrize("spaced", [True, False])
+def test_words_in_senseless_order_are_dropped(spark, spaced):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefgh", k=5)) if spaced else chr(0x4E00 + i) for i in range(500)]
+    rows = []
+    for i in range(400):
+        text = _sentences(pick, words, pick.randint(100, 300))
+        if i % 20 == 0:
+            pick.shuffle(text)
+        rows.append((i, " ".join(text if spaced else map("".join, zip(text[::2], text[1::2]))), "x"))
+    kept = {r.doc_id for r in perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)).where("kept").collect()}
+    assert not [i for i in range(0, 400, 20) if i in kept]
+    assert len(kept) >= 360
+
+
+def test_pair_surprise_counts_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "RANGE_PAIRS", 50)
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices("abcdefghijklmnopqrst", k=pick.randint(0, 40))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    own = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    held, total = Counter(p for x in own for p in x), sum(map(len, own))
+    found = {r.id: r for r in word_pairs.pair_surprise(docs).collect()}
+    assert len(found) == len(texts)
+    for i, pairs in enumerate(own):
+        assert found[i].n_pairs == len(pairs)
+        mean = sum(np.log(held[p] - 0.5) for p in pairs) / max(1, len(pairs))
+        assert found[i].pair_surprise == pytest.approx(np.log(total) - mean, abs=1e-4)
+
+
 def test_resampling_prefers_good_documents(labelled):
     labels = labelled.selectExpr("doc_id", "quality", "0 as toxic").where("doc_id < 300")
     drawn = {r.doc_id for r in importance.sample_good_documents(labelled.selectExpr("*", "1 as example"), labels).collect()}

@@ -9,7 +9,9 @@ only segments meet in a shuffle, never single windows.
 Segments that occur again as a whole are settled here.  Where segments share
 an anchor but differ elsewhere, single windows may still repeat: those
 segments are handed on, with the number of rows that meet at their anchor,
-for a suffix structure to compare.
+for a suffix structure to compare.  Anchors that more than ``CROWDED_ROWS`` rows share
+would overfill a task; hashes of their windows are compared by Spark, which
+combines equal ones before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from kestrel.session import work_path
 SEGMENTS = "anchor long, segment long, id long, tag int, start int, n int, at int, settled boolean"
 RANGES = "anchor long, id long, tag int, start int, n int, at int, load int"
 COMBINE_ROWS = 1_000_000
+#: Rows at one anchor that a suffix structure may still compare.
+CROWDED_ROWS = 16_000
+WINDOW_HASHES = "window long, id long, tag int, start int"
 
 
 @dataclass(frozen=True)
@@ -233,3 +238,31 @@ def window_runs(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray,
     heads = np.flatnonzero(new)
     lasts = np.append(heads[1:], len(starts)) - 1
     return heads, (starts[lasts] - starts[heads] + 1) if len(starts) else heads
+
+
+def hash_windows(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
+    """One row for each window of the listed ranges."""
+    for batch, data, offsets in text_blocks(b for b in batches if b.column("ranges").null_count < len(b)):
+        row, ranges = range_lists(batch)
+        if not len(row):
+            continue
+        values, of_text = windows.units(data, offsets)
+        of = np.repeat(np.arange(len(row)), ranges["n"])
+        start = ranges["start"][of] + np.arange(len(of)) - (np.cumsum(ranges["n"]) - ranges["n"])[of]
+        yield pa.RecordBatch.from_pydict({
+            "window": RangeHasher(values).grams(windows.size)[of_text[row[of]] + start].view(np.int64),
+            "id": batch.column("id").to_numpy()[row[of]],
+            "tag": batch.column("tag").to_numpy()[row[of]],
+            "start": start.astype(np.int32),
+        })
+
+
+def crowded_repeats(docs: DataFrame, stored: DataFrame, windows: Windows, doc_id: str, text: str) -> DataFrame:
+    """Repeated windows (``id``, ``tag``, ``start``, ``n``) at anchors that too many rows share for one task."""
+    crowded = with_ranges(docs, stored.where(F.col("load") > CROWDED_ROWS), doc_id, text)
+    found = crowded.mapInArrow(lambda batches: hash_windows(batches, windows), WINDOW_HASHES)
+    first = found.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = F.col("id") > F.col("first.id")
+    if not windows.other_documents_only:
+        later |= F.col("start") > F.col("first.start")
+    return found.join(first, "window").where(later).select("id", "tag", "start", F.lit(1).alias("n"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.repeats import Windows, range_lists, repeated_ranges, whole_groups, window_runs, with_ranges
+from kestrel.llm.repeats import CROWDED_ROWS, Windows, crowded_repeats, range_lists, repeated_ranges, whole_groups, window_runs, with_ranges
 from kestrel.llm.text_arrays import BYTE_VALUES, covered, mix, owners, text_blocks
 from kestrel.sources.tables import read_table
 
@@ -197,9 +197,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, doc_id: str = "d
     """
     windows = byte_windows(length)
     stored = repeated_ranges(docs, windows, doc_id, text)
-    pieces = with_ranges(docs, stored.where("load > 0"), doc_id, text).mapInArrow(lambda b: cut_pieces(b, windows), PIECES)
+    pieces = with_ranges(docs, stored.where(F.col("load").between(1, CROWDED_ROWS)), doc_id, text).mapInArrow(lambda b: cut_pieces(b, windows), PIECES)
     found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: find_repeats(b, length), FOUND)
-    repeated = stored.where("load = 0").select("id", "tag", "start", "n").unionByName(found)
+    repeated = stored.where("load = 0").select("id", "tag", "start", "n").unionByName(found).unionByName(crowded_repeats(docs, stored, windows, doc_id, text))
     return with_ranges(docs, repeated, doc_id, text).mapInArrow(lambda b: drop_ranges(b, length, with_text), RESULT)
 
 

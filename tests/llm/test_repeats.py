@@ -74,6 +74,36 @@ def test_repeated_strings(documents, corpus, length, group_size):
     assert sorted((tuple(r[:5]) + (bytes(r.kept),) for r in found), key=str) == _expected_bytes(corpus, length)
 
 
+@pytest.mark.parametrize("module, length", [(suffix_arrays, 100)])
+def test_common_passage_fills_no_task(spark, monkeypatch, module, length):
+    """A passage that most texts hold amid different words is found without gathering its copies."""
+    pick = np.random.default_rng(4)
+    prose = lambda: " ".join(f"w{x}" for x in pick.integers(0, 10**9, 12))
+    passage = " ".join(f"common{i:03}" for i in range(13))
+    corpus = [(i, f"{prose()} {passage} {prose()}") for i in range(150)]
+    for place in (repeats, module):
+        monkeypatch.setattr(place, "CROWDED_ROWS", 20)
+    gathered = spark.sparkContext.accumulator(0)
+    compare = module.find_repeats
+
+    def counted(batches, length):
+        def seen():
+            for batch in batches:
+                gathered.add(batch.num_rows)
+                yield batch
+        return compare(seen(), length)
+
+    monkeypatch.setattr(module, "find_repeats", counted)
+    docs = spark.createDataFrame(corpus, "doc_id long, text string").repartition(3)
+    if module is suffix_trees:
+        found, expected = suffix_trees.remove_repeated_sequences(docs, length), _expected_words(corpus, length)
+    else:
+        found, expected = suffix_arrays.remove_repeated_strings(docs, length), _expected_bytes(corpus, length)
+    rows = [tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in found.collect()]
+    assert sorted(rows, key=str) == expected
+    assert gathered.value < 150
+
+
 def test_empty_table(documents):
     none = documents.limit(0)
     assert suffix_trees.remove_repeated_sequences(none).count() == 0

@@ -2,7 +2,8 @@
 
 Suffixes that begin with the same words go to the same task, as one subtree of
 the suffix tree of the whole corpus.  Where many suffixes share a prefix it is
-made longer, which splits the subtree, until each part fits a task's memory.
+made longer, which splits the subtree.  Prefixes that even more share get no
+subtree: their windows are compared by hash, combined before the shuffle.
 Internal nodes as deep as the window are the repeats.
 """
 
@@ -15,8 +16,9 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.llm.repeats import Windows, range_lists, repeated_ranges, whole_groups, window_runs, with_ranges
+from kestrel.llm.repeats import CROWDED_ROWS, Windows, crowded_repeats, range_lists, repeated_ranges, whole_groups, window_runs, with_ranges
 from kestrel.llm.text_arrays import RangeHasher, Words, covered, text_blocks
 from kestrel.sources.tables import read_table
 
@@ -39,7 +41,7 @@ def word_windows(length: int) -> Windows:
 def cut_suffixes(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """One row for each window left to compare: its words' hashes and the hash of its prefix.
 
-    The prefix grows from an anchor's length to the whole window as more
+    The prefix grows from an anchor's length towards the whole window as more
     segments meet at the window's anchor.  Equal windows have the same anchor,
     so their prefixes are equally long.
     """
@@ -141,9 +143,9 @@ def remove_repeated_sequences(docs: DataFrame, length: int = 13, doc_id: str = "
     """
     windows = word_windows(length)
     stored = repeated_ranges(docs, windows, doc_id, text)
-    suffixes = with_ranges(docs, stored.where("load > 0"), doc_id, text).mapInArrow(lambda b: cut_suffixes(b, windows), SUFFIXES)
+    suffixes = with_ranges(docs, stored.where(F.col("load").between(1, CROWDED_ROWS)), doc_id, text).mapInArrow(lambda b: cut_suffixes(b, windows), SUFFIXES)
     found = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(lambda b: find_repeats(b, length), FOUND)
-    repeated = stored.where("load = 0").select("id", "tag", "start", "n").unionByName(found)
+    repeated = stored.where("load = 0").select("id", "tag", "start", "n").unionByName(found).unionByName(crowded_repeats(docs, stored, windows, doc_id, text))
     return with_ranges(docs, repeated, doc_id, text).mapInArrow(lambda b: drop_ranges(b, length, with_text), RESULT)
 
 

@@ -74,7 +74,7 @@ def test_repeated_strings(documents, corpus, length, group_size):
     assert sorted((tuple(r[:5]) + (bytes(r.kept),) for r in found), key=str) == _expected_bytes(corpus, length)
 
 
-@pytest.mark.parametrize("module, length", [(suffix_arrays, 100)])
+@pytest.mark.parametrize("module, length", [(suffix_trees, 13), (suffix_arrays, 100)])
 def test_common_passage_fills_no_task(spark, monkeypatch, module, length):
     """A passage that most texts hold amid different words is found without gathering its copies."""
     pick = np.random.default_rng(4)

@@ -116,6 +116,13 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)) * np.uint8(32)
 
 
+def take_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given byte ranges as an array of binary values."""
+    places = np.concatenate([[0], np.cumsum(ends - starts)])
+    values = data[np.repeat(starts - places[:-1], ends - starts) + np.arange(places[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(values)])
+
+
 class KnownHashes:
     """A set of hashes as a sorted array, behind a table of their leading bits that turns most others away."""
 

@@ -23,14 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.text_arrays import BYTE_VALUES, KnownHashes, RangeHasher, fold_case, mix, owners, runs_outside
+from kestrel.llm.text_arrays import BYTE_VALUES, KnownHashes, RangeHasher, fold_case, mix, owners, runs_outside, take_ranges
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import stored
 from kestrel.sources.tables import read_table
 
 #: Text that one step of a task looks at, and symbols that it counts at a time.
-BLOCK_BYTES = 4_000_000
-BLOCK_SYMBOLS = 3_000_000
+BLOCK_BYTES = 1_000_000
+BLOCK_SYMBOLS = 400_000
 #: Side of a tile, and the numbers that make direct addressing worth its cells.
 TILE = 256
 FULL_TILE = TILE * TILE // 8
@@ -44,7 +44,7 @@ ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 
 WORDS = "lang string, word binary, hash long, n long"
-SYMBOLS = "symbols binary"
+SYMBOLS = "symbols binary, wide boolean"
 PAIRS = "first long, second long, n long"
 LEVEL = "first long, second long, n long, symbol long"
 
@@ -118,10 +118,7 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, data, offsets in text_slices(batch):
             starts, ends, hashes, text = words_of(languages, data, offsets)
             hashes, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-            sizes = ends[at] - starts[at]
-            places = np.concatenate([[0], np.cumsum(sizes)])
-            letters = data[np.repeat(starts[at] - places[:-1], sizes) + np.arange(places[-1])]
-            words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(letters)])
+            words = take_ranges(data, starts[at], ends[at]).cast(pa.binary())
             langs = pa.array(languages, pa.string()).dictionary_encode()
             code = langs.indices.to_numpy()[text]
             totals = np.bincount(code, minlength=len(langs.dictionary))
@@ -144,15 +141,16 @@ def number_words(batches: Iterable[pa.RecordBatch], numbers: Numbers) -> Iterato
             symbols = np.insert(symbols, breaks, BREAK)
             apart = symbols == BREAK
             alone = np.concatenate([[True], apart[:-1]]) & np.concatenate([apart[1:], [True]])
-            symbols = symbols[~alone]
-            yield pa.RecordBatch.from_pydict({"symbols": [np.append(symbols, BREAK).tobytes()]})
+            symbols = np.append(symbols[~alone], BREAK)
+            wide = bool(symbols.min() < BREAK)  # hashes need 64 bits, numbers 32
+            yield pa.RecordBatch.from_pydict({"symbols": [symbols.astype(np.int64 if wide else np.int32).tobytes()], "wide": [wide]})
 
 
 def symbol_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for batch in batches:
-        for row in batch.column("symbols"):
-            waiting.append(np.frombuffer(row.as_buffer(), np.int64))
+        for row, wide in zip(batch.column("symbols"), batch.column("wide").to_pylist()):
+            waiting.append(np.frombuffer(row.as_buffer(), np.int64 if wide else np.int32).astype(np.int64))
             size += len(waiting[-1])
             if size >= BLOCK_SYMBOLS:
                 yield np.concatenate(waiting)

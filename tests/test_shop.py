@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -74,11 +75,41 @@ def test_roots_of_deep_chains_and_large_ids(spark):
     assert found == {base + i: base for i in range(5000)} | {1: 1, 2: 2}
 
 
-def test_deep_chain_walks_every_level(spark):
-    from kestrel.operators import hierarchy
-
-    # A made-up chain 40 levels deep plus a second root; exercises the periodic checkpoints.
-    rows = [(1, None, 0)] + [(i, i - 1, 0) for i in range(2, 41)] + [(100, None, 1), (101, 100, 0), (102, 100, 0)]
-    nodes = spark.createDataFrame(rows, "node_id bigint, parent_id bigint, position int")
-    got = {r.node_id: (r.root, r.depth, r.bfs_pos, r.dfs_pos) for r in hierarchy.flatten_hierarchy(nodes).collect()}
-    assert got[40] == (1, 39, 40, 40) and got[102] == (100, 1, 3, 3) and len(got) == 43
+def plain_positions(rows):
+    """(root, depth, level-order and pre-order position) of each node, by walking the trees."""
+    children, known = {}, {n for n, _, _ in rows}
+    for node, parent, position in rows:
+        children.setdefault(parent if parent in known else None, []).append((position, node))
+    found = {}
+    for _, root in children.get(None, []):
+        order, stack = [], [(root, 0)]
+        while stack:
+            node, depth = stack.pop()
+            order.append((depth, len(order) + 1, node))
+            stack.extend((c, depth + 1) for _, c in sorted(children.get(node, []), reverse=True))
+        for level_place, (depth, place, node) in enumerate(sorted(order), 1):
+            found[node] = root, depth, level_place, place
+    return found
+
+
+def made_up_forest():
+    """Random trees, a parent with most nodes below it, lost parents, and a cycle with a node that leads into it."""
+    pick = random.Random(8)
+    rows = [(i, pick.choice([None, 10_000_000, *range(max(1, i - 30), i)]) if i > 1 else None, pick.randint(0, 3)) for i in range(1, 90)]
+    rows += [(i, 7, pick.randint(0, 50)) for i in range(1000, 1150)]
+    return rows, [(5001, 5002, 0), (5002, 5001, 0), (5003, 5001, 1)]
+
+
+def made_up_chain(size):
+    return [(i, i - 1 if i else None, 0) for i in range(size)], []
+
+
+@pytest.mark.parametrize("forest", [made_up_forest(), made_up_chain(10_000), ([], [])])
+def test_positions_equal_a_plain_walk(spark, monkeypatch, forest):
+    rows, lost = forest
+    rounds, ranked = [], hierarchy._ranked_upwards
+    monkeypatch.setattr(hierarchy, "_ranked_upwards", lambda state, double: ranked(state, lambda s: (rounds.append(1), double(s))[1]))
+    nodes = spark.createDataFrame(rows + lost, "node_id bigint, parent_id bigint, position int")
+    found = {r.node_id: (r.root, r.depth, r.bfs_pos, r.dfs_pos) for r in hierarchy.flatten_hierarchy(nodes).collect()}
+    assert found == plain_positions(rows)
+    assert len(rounds) <= 2 * 14  # twice the logarithm of 10,000 levels

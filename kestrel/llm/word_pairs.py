@@ -21,6 +21,8 @@ from kestrel.llm.text_arrays import BYTE_VALUES, IS_SEPARATOR, KnownHashes, Rang
 
 #: Texts whose pairs are dealt out together; their numbers take 14 bits.
 PART_TEXTS = 1 << 14
+#: Pairs after which a part is closed although it could take more texts.
+PART_PAIRS = 2_000_000
 #: Pairs in one hash range, roughly.
 RANGE_PAIRS = 500_000
 #: Pairs in one of so many texts of a block may be frequent, if one of so many blocks has them.
@@ -124,7 +126,7 @@ def deal_pairs(batches: Iterable[pa.RecordBatch], known: KnownHashes, known_coun
         })
 
     for batch, pairs, owner in pairs_of_texts(batches):
-        if sum(len(x[0]) for x in held) + len(batch) > PART_TEXTS:
+        if held and (sum(len(x[0]) for x in held) + len(batch) > PART_TEXTS or sum(len(x[1]) for x in held) + len(pairs) > PART_PAIRS):
             yield dealt()
             held, part = [], part + 1
         texts = np.zeros(len(batch), TEXT)
@@ -150,12 +152,13 @@ def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = np.frombuffer(b"".join(pairs[i] for i in rows), np.uint32) | np.repeat(np.array([kinds[i] for i in rows], np.uint64) << np.uint64(32), sizes)
             _, place, counts = np.unique(codes, return_inverse=True, return_counts=True)
             values = familiarity(counts)[place]
-            numbers = np.concatenate([_unpacked(texts[i]) for i in rows])
-            of_part, row_part = np.unique([parts[i] for i in rows], return_inverse=True)
-            sums = np.bincount(np.repeat(row_part, sizes) * PART_TEXTS + numbers, weights=values, minlength=len(of_part) * PART_TEXTS)
-            for part, own in zip(of_part.tolist(), sums.reshape(-1, PART_TEXTS)):
-                at = np.flatnonzero(own)
-                lists.append((part, _packed(at), own[at].astype(np.float32).tobytes()))
+            # the texts of a row ascend, so what belongs to one text stands together
+            own = np.repeat(np.arange(len(rows)), sizes) * PART_TEXTS + np.concatenate([_unpacked(texts[i]) for i in rows])
+            heads = np.flatnonzero(np.diff(own, prepend=-1))
+            sums, own = np.add.reduceat(values, heads).astype(np.float32), own[heads]
+            cuts = np.searchsorted(own, np.arange(len(rows) + 1) * PART_TEXTS)
+            for i, first, last in zip(rows, cuts, cuts[1:]):
+                lists.append((parts[i], _packed(own[first:last] % PART_TEXTS), sums[first:last].tobytes()))
         yield pa.RecordBatch.from_pydict({
             "part": pa.array([x[0] for x in lists], pa.int64()), "texts": pa.array([x[1] for x in lists], pa.binary()), "sums": pa.array([x[2] for x in lists], pa.binary()),
         })

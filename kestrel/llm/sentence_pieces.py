@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from kestrel.llm.text_arrays import KnownHashes, mix
 from kestrel.sources.tables import read_table
 
 SPACE = "▁"
-#: Encoded words that a worker keeps, about 400 MB; when full it starts over.
-REMEMBERED_WORDS = 2_000_000
+#: Memory for the encoded words that a worker keeps, whole lines in scripts without spaces; when full it starts over.
+REMEMBERED_BYTES = 200_000_000
+#: What an entry of the word table takes beside the word and its pieces.
+ENTRY_BYTES = 90
 BATCH_WORDS = 4_096
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _STEP = np.uint64(0x100000001B3)
@@ -100,6 +103,7 @@ class PieceModel:
         self.contents = np.frombuffer(b"".join(contents), np.uint8)
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.remembered: dict[str, bytes] = {}
+        self.remembered_bytes = 0
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the text of two pieces gives those two again.
@@ -220,10 +224,13 @@ class PieceModel:
         split = [self.words(self.prefix + text.replace(SPACE, " ")) if text else [] for text in texts]
         known = self.remembered
         new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        if self.remembered_bytes > REMEMBERED_BYTES:
             known.clear()
+            self.remembered_bytes = 0
             new = list({w for words in split for w in words})
-        known.update(zip(new, self.encode_words(new)))
+        found = self.encode_words(new)
+        self.remembered_bytes += sum(map(getsizeof, new)) + sum(map(getsizeof, found)) + ENTRY_BYTES * len(new)
+        known.update(zip(new, found))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

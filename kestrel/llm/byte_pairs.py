@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -21,10 +22,25 @@ from kestrel.sources.tables import read_table
 
 #: How the vocabulary's words are split off before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Letters and numbers, by first and last code point, that the tokenizers library still takes for other signs: they are newer than its tables.
+NEW_LETTERS = (
+    "558-558 58B-58C 88F-88F C5C-C5C CDC-CDC 208F-208F 209D-209F A7CE-A7CF A7D2-A7D2 A7D4-A7D4 A7DD-A7DD A7E2-A7E2 A7F1-A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A-11B0A 11DB0-11DDB 11DE0-11DE9 11DF1-11DF1 1246F-1246F 12475-1247F 12550-12686 "
+    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168-1B168 "
+    "1D6A6-1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF "
+    "2B73A-2B73F 2B81E-2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
 #: Words whose counts a worker remembers; when full it starts over.
 REMEMBERED_WORDS = 1_000_000
 
 
+def word_pattern_with_new_letters() -> str:
+    """``WORD_PATTERN`` with the new letters among the other signs; slower, as it looks at many ranges."""
+    new = "".join("-".join(f"\\U{int(x, 16):08x}" for x in pair.split("-")) for pair in NEW_LETTERS.split())
+    pattern = WORD_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{new}])")
+    return pattern.replace(r"?\p{L}", rf"?[^\P{{L}}{new}]").replace(r"?\p{N}", rf"?[^\P{{N}}{new}]")
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in vocabulary files: itself if printable, else the next from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,6 +75,8 @@ class TokenCounter(dict):
             joined = numbers.setdefault(left + right, len(numbers))
             self.merges[numbers[left] << 32 | numbers[right]] = rank, joined
         self.words = regex.compile(WORD_PATTERN).findall
+        self.words_with_new_letters = regex.compile(word_pattern_with_new_letters()).findall
+        self.may_have_new_letters = re.compile(f"[\\u{int(NEW_LETTERS[:3], 16):04x}-\U0010ffff]").search
         added = sorted(spec["added"], key=len, reverse=True)
         self.added = regex.compile("|".join(map(regex.escape, added))) if added else None
 
@@ -103,10 +121,11 @@ class TokenCounter(dict):
 
     def count(self, text: str) -> int:
         """Tokens of a text; an added token's string in it is one token."""
+        words = self.words_with_new_letters if self.may_have_new_letters(text) else self.words
         if self.added is None or not self.added.search(text):
-            return sum(map(self.__getitem__, self.words(text)))
+            return sum(map(self.__getitem__, words(text)))
         parts = self.added.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.words(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, words(part))) for part in parts)
 
 
 @lru_cache(maxsize=2)

@@ -39,6 +39,16 @@ def test_token_counts(spark, documents, odd_texts, folder):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_every_character_is_classed_as_in_the_library(folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    library, counter = tokenizers.Tokenizer.from_file(path), byte_pairs.TokenCounter(byte_pairs.read_vocabulary(path))
+    for start in range(0, 0x110000, 1 << 16):
+        characters = [chr(c) for c in range(start, start + (1 << 16)) if not 0xD800 <= c < 0xE000]
+        texts = [f"{c}'s {c}!!" for c in characters]  # letters, numbers and signs are parted at different places
+        found = library.encode_batch_fast(texts, add_special_tokens=False)
+        assert [c for c, t, e in zip(characters, texts, found) if counter.count(t) != len(e.ids)] == []
+
+
 def test_other_vocabularies_are_refused(folder):
     with pytest.raises(ValueError):
         byte_pairs.read_vocabulary(os.path.join(folder, "word_bpe_49k.json"))

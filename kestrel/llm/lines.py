@@ -26,12 +26,13 @@ def line_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", counts: str = "line_counts") -> DataFrame:
     """Remove lines covered by a window of three consecutive lines that also stands earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before it in the same one.
     Lines end at line feeds.  Windows overlap and are judged on the input; what they cover is merged.
-    Returns all columns of ``docs`` with the new text in place, and one more column, ``line_counts``: ``lines`` and ``removed``.
+    Returns all columns of ``docs`` with the new text in place, and one more column, ``counts``: ``lines`` and ``removed``;
+    it takes the place of a column of ``docs`` that has the same name.
 
     Null texts, texts under three lines and blank windows stay as they are.  A null id
     counts as larger than any other.  Rows repeated with the same id and text are
@@ -58,8 +59,8 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     )
     new_text = F.when(F.col("places").isNull(), F.col("row")[text]).otherwise(F.expr("array_join(transform(kept, i -> lines[i]), '\n')"))
     removed = F.when(F.col("places").isNull(), F.lit(0)).otherwise(F.size("lines") - F.size("kept"))
-    counts = F.struct(F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("lines"), removed.cast("long").alias("removed"))
-    return cut.select(*((new_text if c == text else F.col("row")[c]).alias(c) for c in docs.columns), counts.alias("line_counts"))
+    numbers = F.struct(F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("lines"), removed.cast("long").alias("removed"))
+    return cut.select(*((new_text if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != counts), numbers.alias(counts))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

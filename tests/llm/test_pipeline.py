@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from kestrel.sources.tables import read_table
 
@@ -27,3 +29,12 @@ def test_run_on_tiny_tables(spark, scratch_dir, rows):
     spark.createDataFrame(data, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).columns == ["doc_id", "n_tokens", "token_ids"]
+
+
+def test_line_removal_with_clashing_columns(spark):
+    repeated = "one\ntwo\nthree"  # made-up lines
+    rows = [(1, repeated, 3, "kept"), (2, repeated + "\nfour", 4, "x"), (3, repeated, 5, "gone"), (4, None, 6, "null")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, line_counts int, `a.b` string").withColumn("n_chars", F.lit(0))
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, repeated, 3, "kept", 13), (2, "four", 4, "x", 4), (4, None, 6, "null", None)]

@@ -25,8 +25,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut repeated lines out of the texts; documents that lose all their text go."""
-    cut = remove_repeated_lines(docs).where("line_counts.removed = 0 or trim(text) != ''")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    counts = max(docs.columns, key=len) + "_counts"  # longer than every column's name, so it is none of them
+    cut = remove_repeated_lines(docs, counts=counts)
+    cut = cut.where((quoted(counts)["removed"] == 0) | (F.trim("text") != ""))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs over the product-rating topic: ingest with a ledger, windowed sums, SQL per batch.
 
-Redelivered copies share (topic, partition, offset).  They are removed
-whenever they arrive, so the ids of all messages are kept, in RocksDB rather than
-on the heap.
+Redelivered copies share (topic, partition, offset).  They are left out whenever
+they arrive, by the ranges of offsets seen so far.
 """
 
 from __future__ import annotations
@@ -13,27 +12,17 @@ from pyspark.sql import functions as F
 from kestrel.plans.ratings import MESSAGE_ID, decode_ratings
 from kestrel.session import work_path
 from kestrel.sources.tables import stream_table
-from kestrel.streaming.runner import add_up_batches, batch_folder, read_batches, run_until_caught_up
+from kestrel.streaming.offsets import each_message_once
+from kestrel.streaming.runner import batch_folder, read_batches, run_until_caught_up, summary_totals, summary_writer
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "event_time", "sku_id", "rating"]
 
 
-def unique_message_stream(records: DataFrame) -> DataFrame:
-    """Messages once each, in any order of arrival."""
-    return records.dropDuplicates(MESSAGE_ID)
-
-
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Unique messages decoded; the raw value is kept as ``raw_value`` for the quarantine."""
-    unique = unique_message_stream(records).withColumn("raw_value", F.col("value"))
-    return decode_ratings(unique, keep=("raw_value",))
-
-
 def ingest_writer(base: str):
-    """Per batch: decoded rows to the table, non-object values to the quarantine, next offsets to the ledger."""
+    """Per batch of messages: decoded rows to the table, non-object values to the quarantine, next offsets to the ledger."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = decode_ratings(messages.withColumn("raw_value", F.col("value")), keep=("raw_value",)).persist()
         try:
             batch.select(*DECODED_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{base}/table", batch_id))
             batch.filter(~F.col("is_object")).select(*MESSAGE_ID, "event_time", "raw_value").write.mode(
@@ -48,8 +37,8 @@ def ingest_writer(base: str):
 
 
 def ingest(records: DataFrame, base: str) -> None:
-    """Run the resumable ingest of a rating stream into ``base`` (table, quarantine, ledger, checkpoint)."""
-    run_until_caught_up(decoded_stream(records), ingest_writer(base), f"{base}/checkpoint", "append", rocksdb=True)
+    """Run the resumable ingest of a rating stream into ``base`` (table, quarantine, ledger, seen offsets, checkpoint)."""
+    run_until_caught_up(records, each_message_once(ingest_writer(base), base), f"{base}/checkpoint", "append")
 
 
 def ingested_table(spark: SparkSession, base: str) -> DataFrame:
@@ -85,10 +74,22 @@ def window_rating_sums(decoded: DataFrame, length: str = "40 seconds", slide: st
                        "n_ratings", "rating_sum")
 
 
+def add_rating_sums(records: DataFrame, base: str) -> None:
+    """Sum up what has arrived of a rating stream since the last call with the same ``base``."""
+    write = summary_writer(lambda messages: window_rating_sums(decode_ratings(messages)), base)
+    run_until_caught_up(records, each_message_once(write, base), f"{base}/checkpoint", "append")
+
+
+def rating_sums(spark: SparkSession, base: str) -> DataFrame:
+    """The sums per window that :func:`add_rating_sums` has gathered so far."""
+    return summary_totals(spark, base, ["window_start", "window_end"])
+
+
 def sliding_rating_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum and count of ratings over 40-second windows sliding every 20 seconds."""
-    decoded = decode_ratings(unique_message_stream(stream_table(spark, tables_dir, "rating_stream")))
-    return add_up_batches(decoded, window_rating_sums, ["window_start", "window_end"], work_path(spark, "rating-sums"), rocksdb=True)
+    base = work_path(spark, "rating-sums")
+    add_rating_sums(stream_table(spark, tables_dir, "rating_stream"), base)
+    return rating_sums(spark, base)
 
 
 # Default per-batch report: valid ratings per product in the batch.
@@ -99,10 +100,10 @@ BATCH_REPORT_SQL = (
 
 
 def sql_writer(query: str, view: str, sink: str):
-    """foreachBatch writer: expose the batch as ``view``, run the caller's SQL, store its result by batch id."""
+    """foreachBatch writer: expose the batch's ratings as ``view``, run the caller's SQL, store its result by batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.createOrReplaceTempView(view)
+        decode_ratings(batch).drop("is_object").createOrReplaceTempView(view)
         batch.sparkSession.sql(query).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
 
     return write
@@ -110,10 +111,9 @@ def sql_writer(query: str, view: str, sink: str):
 
 def rating_sql_per_batch(spark: SparkSession, tables_dir: str, query: str = BATCH_REPORT_SQL) -> DataFrame:
     """Run SQL on every micro-batch of decoded ratings; returns each batch's result with its batch_id."""
-    decoded = decode_ratings(unique_message_stream(stream_table(spark, tables_dir, "rating_stream")))
     base = work_path(spark, "rating-sql")
-    run_until_caught_up(decoded.drop("is_object"), sql_writer(query, "ratings", f"{base}/results"),
-                        f"{base}/checkpoint", "append", rocksdb=True)
+    write = each_message_once(sql_writer(query, "ratings", f"{base}/results"), base)
+    run_until_caught_up(stream_table(spark, tables_dir, "rating_stream"), write, f"{base}/checkpoint", "append")
     return read_batches(spark, f"{base}/results")
 
 

@@ -179,7 +179,9 @@ def text_statistics(batches: Iterable[pa.RecordBatch], model: KneserNeyModel) ->
         _, later = _repeated(RangeHasher(BYTE_VALUES[data]).ranges(line_starts, line_ends), line_owner)
         codes, owner = gram_codes(data, offsets)
         n_grams = np.bincount(owner, minlength=texts)
-        logs = np.bincount(owner, weights=model.log_probability(codes.astype(np.int64)), minlength=texts)
+        # in order within each text, which makes looking them up much faster
+        sorted_codes = np.sort(owner << 6 * ORDER | codes) & ((1 << 6 * ORDER) - 1)
+        logs = np.bincount(owner, weights=model.log_probability(sorted_codes), minlength=texts)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
             "tag": batch.column("tag"),

@@ -116,6 +116,14 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)) * np.uint8(32)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting numbers is several times faster than numpy's hash table for them."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def take_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The given byte ranges as an array of binary values."""
     places = np.concatenate([[0], np.cumsum(ends - starts)])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.repeats import whole_groups
-from kestrel.llm.text_arrays import BYTE_VALUES, IS_SEPARATOR, KnownHashes, RangeHasher, Words, covered, document_key, fold_case, owners, text_blocks
+from kestrel.llm.text_arrays import BYTE_VALUES, IS_SEPARATOR, KnownHashes, RangeHasher, Words, covered, distinct, document_key, fold_case, owners, text_blocks
 
 #: Texts whose pairs are dealt out together; their numbers take 14 bits.
 PART_TEXTS = 1 << 14
@@ -57,7 +57,7 @@ def pairs_of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
         pairs = RangeHasher(words).grams(2)
         long = np.diff(of_text) >= 2
         inside = covered(len(pairs), of_text[:-1][long], of_text[1:][long] - 1)
-        found = np.unique(owners(of_text)[: len(pairs)][inside].astype(np.uint64) << PAIR_BITS | pairs[inside] >> np.uint64(16))
+        found = distinct(owners(of_text)[: len(pairs)][inside].astype(np.uint64) << PAIR_BITS | pairs[inside] >> np.uint64(16))
         yield batch, found & np.uint64((1 << 48) - 1), (found >> PAIR_BITS).astype(np.int64)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kestrel.operators import shared_members
 from kestrel.operators.graph import adjacency_edges, common_neighbours, pairs_sharing, simple_edges
 from kestrel.operators.graph import influence
 from kestrel.plans import people, social
@@ -60,6 +62,49 @@ def test_common_friends_equal_co_listed_on_reversed_edges(spark, sf_small):
     assert a == b
 
 
+def made_up_edges(owners: int) -> set[tuple[str, str]]:
+    """Made-up lists: a hub that nearly everybody lists, others at random, some of them owners themselves."""
+    rng = np.random.default_rng(7)
+    edges = {(f"o{i:03d}", "hub") for i in range(owners) if i % 9}
+    edges |= {(f"o{i:03d}", f"m{rng.integers(12)}") for i in range(owners) for _ in range(3)}
+    edges |= {(f"o{i:03d}", f"o{j:03d}") for i in range(owners) for j in rng.integers(owners, size=3) if i != j}
+    return edges
+
+
+def shared_by_brute_force(edges: set[tuple[str, str]]) -> dict[tuple[str, str], list[str]]:
+    lists = {}
+    for owner, member in edges:
+        lists.setdefault(owner, set()).add(member)
+    return {(a, b): sorted(lists[a] & lists[b]) for a in lists for b in lists if a < b and lists[a] & lists[b]}
+
+
+def test_shared_members_over_many_blocks(spark):
+    edges = made_up_edges(70)
+    got = common_neighbours(spark.createDataFrame(sorted(edges), "owner string, member string"), block_size=15).collect()
+    assert len(got) == len({(r.a, r.b) for r in got})
+    assert {(r.a, r.b): r.shared for r in got} == shared_by_brute_force(edges)
+    assert all(r.n_shared == len(r.shared) for r in got)
+
+
+@pytest.mark.parametrize("portion", [1, 50, 1 << 19])
+def test_shared_members_in_portions(monkeypatch, portion):
+    monkeypatch.setattr(shared_members, "PORTION", portion)
+    edges = made_up_edges(40)
+    owner, member = zip(*edges)
+    rows = pa.RecordBatch.from_pydict({"role": [shared_members.LOWER] * len(edges), "owner": owner, "member": member})
+    got = [row for batch in shared_members.shared_in_cell(iter([rows])) for row in batch.to_pylist()]
+    expected = shared_by_brute_force(edges)
+    assert len(got) == len(expected) and {(r["a"], r["b"]): r["shared"] for r in got} == expected
+
+
+def test_pairs_of_a_popular_member_are_not_shuffled(spark):
+    # 3,000 owners of one member make 4.5 million pairs; what moves between tasks is a few copies of their edges.
+    edges = spark.range(3000).selectExpr("concat('o', id) AS owner", "'hub' AS member")
+    assert shared_members.in_cells(edges, block_size=1024).count() <= 3000 * 8
+    assert "hashpartitioning(a" not in common_neighbours(edges)._jdf.queryExecution().toString()
+    assert common_neighbours(edges).count() == 3000 * 2999 // 2
+
+
 def test_influence_solves_its_equation(spark):
     # Made-up lists: a ring, a popular person who lists nobody, repeated and self entries, an empty and a null list.
     lists = [("a", "b, star,b"), ("b", "c,star"), ("c", "a"), ("c", "star,c"), ("d", ""), ("e", None), ("f", "a,b,c,star")]

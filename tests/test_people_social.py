@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from kestrel.operators import shared_members
-from kestrel.operators.graph import adjacency_edges, common_neighbours, pairs_sharing, simple_edges
+from kestrel.operators.graph import adjacency_edges, common_neighbours, pairs_sharing, recommend, simple_edges
 from kestrel.operators.graph import influence
 from kestrel.plans import people, social
 from tests.compare import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
@@ -105,6 +105,23 @@ def test_pairs_of_a_popular_member_are_not_shuffled(spark):
     assert common_neighbours(edges).count() == 3000 * 2999 // 2
 
 
+def test_recommendations_over_many_blocks(spark):
+    edges = made_up_edges(70)
+    shared = shared_by_brute_force(edges)
+    both_ways = [(a, b, len(m)) for (a, b), m in shared.items()] + [(b, a, len(m)) for (a, b), m in shared.items()]
+    expected = {}
+    for owner, candidate, n in sorted(both_ways, key=lambda x: (x[0], -x[2], x[1])):
+        if (owner, candidate) not in edges and len(expected.setdefault(owner, [])) < 4:
+            expected[owner].append((candidate, n))
+    got = {}
+    recommended = recommend(spark.createDataFrame(sorted(edges), "owner string, member string"), k=4, block_size=15)
+    assert "hashpartitioning(a" not in recommended._jdf.queryExecution().toString()
+    for r in recommended.orderBy("owner", "rank").collect():
+        got.setdefault(r.owner, []).append((r.candidate, r.n_shared))
+        assert r["rank"] == len(got[r.owner])
+    assert got == {owner: found for owner, found in expected.items() if found}
+
+
 def test_influence_solves_its_equation(spark):
     # Made-up lists: a ring, a popular person who lists nobody, repeated and self entries, an empty and a null list.
     lists = [("a", "b, star,b"), ("b", "c,star"), ("c", "a"), ("c", "star,c"), ("d", ""), ("e", None), ("f", "a,b,c,star")]
